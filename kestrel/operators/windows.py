@@ -14,26 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positions_within(df: DataFrame, by: Sequence[str], order_col: str, name: str = "position",
-                     buckets: int = 256, small_input: int = 1_000_000) -> DataFrame:
-    """Add 1-based ``name`` = rank of each row within ``by`` by ascending ``order_col`` (unique per group).
-
-    Inputs proven small by a count use one window per group; larger ones are ranked within
-    approximately equal ranges of ``order_col`` plus a per-(group, range) offset from a small table.
+def positions_within(df: DataFrame, by: Sequence[str], order_by: str | Sequence[str], name: str = "position",
+                     range_col: str | None = None, buckets: int = 256, small_input: int = 1_000_000) -> DataFrame:
+    """Add 1-based ``name`` = rank of each row within ``by`` by ascending ``order_by`` (a total order).
+
+    Inputs proven small by a count use one window per group. Larger ones are ranked inside
+    approximately equal ranges of ``range_col`` (a numeric column that never decreases along the
+    order, by default the first order column) and shifted by each (group, range) starting offset,
+    taken from a table with one row per group and range.
     """
     by = list(by)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    range_col = range_col or order[0]
     if df.limit(small_input + 1).count() <= small_input:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order_col)))
-    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"),
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    cuts = df.agg(F.percentile_approx(F.col(range_col).cast("double"),
                                       [i / buckets for i in range(1, buckets)], 4 * buckets)).first()[0]
     splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="__order", outputCol="__range").transform(
-        df.withColumn("__order", F.col(order_col).cast("double")))
+        df.withColumn("__order", F.col(range_col).cast("double")))
     sizes = bucketed.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(*by, "__range", F.coalesce(F.sum("__n").over(
         Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__offset"))
-    local = F.row_number().over(Window.partitionBy(*by, "__range").orderBy(order_col))
+    local = F.row_number().over(Window.partitionBy(*by, "__range").orderBy(*order))
     return (bucketed.withColumn("__local", local)
             .join(offsets, [*by, "__range"])
             .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
