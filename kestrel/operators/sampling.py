@@ -75,6 +75,8 @@ def split_by_period(df: DataFrame, col: str, test_period, name: str = "split") -
 def assign_folds(df: DataFrame, label: str, k: int, order_by: Sequence[str], name: str = "fold") -> DataFrame:
     """Stratified, unshuffled folds: within each class, fold = floor((rank − 1) × k / class size)."""
     sizes = class_sizes(df, label)
+    if not sizes:
+        return df.withColumn(name, F.lit(None).cast("int"))
     size_of = F.create_map(*[x for key, n in sizes.items() for x in (F.lit(key), F.lit(n))])
     ranked = positions_within(df, [label], list(order_by), name="__rank")
     return ranked.withColumn(name, F.floor((F.col("__rank") - 1) * k / size_of[F.col(label)]).cast("int")).drop("__rank")

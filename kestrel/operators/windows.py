@@ -49,3 +49,30 @@ def trailing_mean(col: Column | str, n: int, by: Sequence[str], order_by: Sequen
     c = F.col(col) if isinstance(col, str) else col
     w = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(-n, -1)
     return F.when(F.count(c).over(w) == n, F.avg(c).over(w))
+
+
+def cumulative_sums(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False,
+                    buckets: int = 256, small_input: int = 1_000_000) -> DataFrame:
+    """Add ``cum_<c>`` = sum of ``c`` over rows up to and including this one in ``order_col`` order.
+
+    ``order_col`` must be unique (for example the keys of a grouped table). Small inputs use one window;
+    larger ones sum within ranges of the order column and add each range's starting offset.
+    """
+    cols = list(cols)
+    key = F.col(order_col).cast("double")
+    key = -key if descending else key
+    keyed = df.withColumn("__key", key)
+    if keyed.limit(small_input + 1).count() <= small_input:
+        w = Window.orderBy("__key").rowsBetween(Window.unboundedPreceding, 0)
+        return keyed.select("*", *[F.sum(c).over(w).alias(f"cum_{c}") for c in cols]).drop("__key")
+    cuts = keyed.agg(F.percentile_approx("__key", [i / buckets for i in range(1, buckets)], 4 * buckets)).first()[0]
+    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="__key", outputCol="__range").transform(keyed)
+    totals = bucketed.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                                         for c in cols])
+    within = Window.partitionBy("__range").orderBy("__key").rowsBetween(Window.unboundedPreceding, 0)
+    return (bucketed.select("*", *[F.sum(c).over(within).alias(f"__w_{c}") for c in cols])
+            .join(F.broadcast(offsets), "__range")
+            .select(*df.columns, *[(F.col(f"__o_{c}") + F.col(f"__w_{c}")).alias(f"cum_{c}") for c in cols]))
