@@ -7,6 +7,7 @@ removed entirely, since its label is ambiguous.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from kestrel.operators.correlation import pairwise_correlation
 from kestrel.operators.profile import approx_quartiles, describe_numeric, duplicate_keys
 from kestrel.operators.sampling import assign_folds, sample_exact, split_by_period, split_random
 from kestrel.operators.windows import positions_within, trailing_mean
-from kestrel.session import materialize
+from kestrel.session import materialize, work_dir
 from kestrel.sources.tables import read_table
 
 ATTEMPTS = ["Shot", "Missed Shot", "Blocked Shot"]
@@ -91,6 +92,28 @@ def play_event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.unionByName(types)
 
 
+GAME_TABLES = ("plays", "skater_games", "game_results")
+
+
+def extract_games(spark: SparkSession, tables_dir: str, output_dir: str, cutoff: int = 2016999999) -> DataFrame:
+    """Save every row with game_id > cutoff of plays, skater_games and game_results as new tables.
+
+    The same cutoff applies to all three; the filter is pushed into each scan, and an earlier extract in
+    ``output_dir`` is overwritten. Returns the rows written per table, read back from the extracts.
+    """
+    counts = []
+    for table in GAME_TABLES:
+        path = os.path.join(output_dir, f"{table}_after_{cutoff}")
+        read_table(spark, tables_dir, table).where(F.col("game_id") > cutoff).write.mode("overwrite").parquet(path)
+        counts.append((table, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
+
+
+def game_extracts(spark: SparkSession, tables_dir: str, cutoff: int = 2016999999) -> DataFrame:
+    """Extract the games after the cutoff into a fresh work folder and report rows per table."""
+    return extract_games(spark, tables_dir, work_dir(spark, "game-extracts"), cutoff)
+
+
 # ---------------------------------------------------------------- skaters
 
 def _skaters_with_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,3 +441,8 @@ WITH d AS (SELECT DISTINCT game_id, HoA FROM game_results),
 r AS (SELECT *, row_number() OVER (ORDER BY md5('0:' || game_id || '|' || HoA), game_id || '|' || HoA) AS k,
              count(*) OVER () AS n FROM d)
 SELECT game_id, HoA, CASE WHEN k <= ceil(n * 0.3) THEN 'test' ELSE 'train' END AS split FROM r"""
+
+GAME_EXTRACTS_SQL = """
+SELECT 'plays' AS table_name, count(*)::BIGINT AS "rows" FROM plays WHERE game_id > 2016999999
+UNION ALL SELECT 'skater_games', count(*)::BIGINT FROM skater_games WHERE game_id > 2016999999
+UNION ALL SELECT 'game_results', count(*)::BIGINT FROM game_results WHERE game_id > 2016999999"""

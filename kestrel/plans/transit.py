@@ -6,6 +6,7 @@ coordinates fail. Daily and per-route counts deliberately use the raw rows, befo
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -79,6 +80,43 @@ def route_redundancy(spark: SparkSession, tables_dir: str, max_positions: int |
                                 count_name="positions")
 
 
+def tap_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One GeoJSON Point feature (JSON text) per distinct cleaned tap, keyed by tap_id."""
+    taps = cleaned_taps(read_table(spark, tables_dir, "boardings")).dropDuplicates(["tap_id"])
+    feature = F.to_json(F.struct(
+        F.lit("Feature").alias("type"), F.col("tap_id").alias("id"),
+        F.struct(F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")).alias("geometry"),
+        F.struct("route", "bus", F.date_format("service_date", "yyyy-MM-dd").alias("service_date"), "tap_time")
+        .alias("properties")), {"ignoreNullFields": "false"})
+    return taps.select("tap_id", "route", feature.alias("feature"))
+
+
+def boardings_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned taps as GeoJSON Point features: tap_id and feature text."""
+    return tap_features(spark, tables_dir).select("tap_id", "feature")
+
+
+def write_tap_geojson(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Write newline-delimited features (fully parallel) and one FeatureCollection file per route.
+
+    A route's collection is one file, so one task writes it, streaming its features in tap_id order
+    with the separating commas; no route's features are gathered in memory.
+    """
+    features = tap_features(spark, tables_dir)
+    features.select(F.col("feature").alias("value")).write.mode("overwrite").text(os.path.join(output_dir, "features"))
+    first = F.row_number().over(Window.partitionBy("route").orderBy("tap_id")) == 1
+    body = features.select("route", F.lit(1).alias("part"), "tap_id",
+                           F.concat(F.when(first, F.lit("")).otherwise(F.lit(",")), "feature").alias("value"))
+    routes = features.select("route").distinct()
+    head = routes.select("route", F.lit(0).alias("part"), F.lit(None).cast("long").alias("tap_id"),
+                         F.lit('{"type":"FeatureCollection","features":[').alias("value"))
+    tail = routes.select("route", F.lit(2).alias("part"), F.lit(None).cast("long").alias("tap_id"),
+                         F.lit("]}").alias("value"))
+    lines = body.unionByName(head).unionByName(tail).repartition("route").sortWithinPartitions("route", "part", "tap_id")
+    lines.select("route", "value").write.mode("overwrite").partitionBy("route").text(
+        os.path.join(output_dir, "by_route"))
+
+
 _CLEAN = "latitude > 44 AND latitude < 45 AND longitude > -77 AND longitude < -76"
 
 DAILY_RIDERS_SQL = """
@@ -114,3 +152,16 @@ FROM names a JOIN names b ON a.route < b.route OR (a.route = b.route AND a.axis
 JOIN s x ON x.name = a.name
 JOIN s y ON y.name = b.name AND y.pos = x.pos
 GROUP BY a.name, b.name"""
+
+BOARDINGS_GEOJSON_EXPORT_SQL = f"""
+SELECT DISTINCT ON (tap_id) tap_id,
+  json_object('type', 'Feature', 'id', tap_id,
+              'geometry', json_object('type', 'Point', 'coordinates', [longitude, latitude]),
+              'properties', json_object('route', route, 'bus', bus, 'service_date', strftime(service_date, '%Y-%m-%d'),
+                                        'tap_time', tap_time))::VARCHAR AS feature
+FROM boardings WHERE {_CLEAN} ORDER BY tap_id"""
+
+ROUTE_HOUR_STREAM_SQL = """
+SELECT route, service_date, CAST(substr(tap_time, 1, 2) AS INT) AS hour, count(DISTINCT tap_id)::BIGINT AS taps
+FROM boardings WHERE route IS NOT NULL AND regexp_full_match(tap_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+GROUP BY ALL"""

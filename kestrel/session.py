@@ -54,3 +54,21 @@ def materialize(df: DataFrame) -> DataFrame:
             spark.sparkContext.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's intermediate output under the shared checkpoint folder.
+
+    Without ``spark.checkpoint.dir`` a local session uses a new temporary folder; a cluster session
+    refuses, since a machine-local folder is not visible to every executor.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for job output")
+        base = tempfile.mkdtemp(prefix="kestrel-work-")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
