@@ -113,9 +113,11 @@ def grid_search(df: DataFrame, estimator: Estimator, grid: list[dict], metric: s
             builder = builder.addGrid(estimator.getParam(name), [value])
         param_maps.extend(builder.build())
     evaluator = _evaluator(metric)
+    df = materialize(df)
+    folds = df.select(fold_col).distinct().count()
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_maps, evaluator=evaluator,
-                        foldCol=fold_col, parallelism=parallelism)
-    model = cv.fit(materialize(df))
+                        foldCol=fold_col, numFolds=folds, parallelism=parallelism)
+    model = cv.fit(df)
     return list(zip(grid, model.avgMetrics))
 
 
