@@ -25,7 +25,8 @@ CITY_BOX = Box(44.0, 45.0, -77.0, -76.0)
 
 
 def inside_box(lat: Column, lon: Column, box: Box = CITY_BOX) -> Column:
-    """Strictly inside the bounds; null coordinates are outside (never unknown)."""
+    """Strictly inside the bounds. Null coordinates give null, which a filter treats as outside; the
+    plain comparisons push down into Parquet scans. Use ``inside_box_flag`` for a never-null value."""
     cond = lat.isNotNull() & lon.isNotNull()
     if box.lat_min is not None:
         cond = cond & (lat > F.lit(box.lat_min))
@@ -35,7 +36,12 @@ def inside_box(lat: Column, lon: Column, box: Box = CITY_BOX) -> Column:
         cond = cond & (lon > F.lit(box.lon_min))
     if box.lon_max is not None:
         cond = cond & (lon < F.lit(box.lon_max))
-    return F.coalesce(cond, F.lit(False))
+    return cond
+
+
+def inside_box_flag(lat: Column, lon: Column, box: Box = CITY_BOX) -> Column:
+    """``inside_box`` as a never-null boolean."""
+    return F.coalesce(inside_box(lat, lon, box), F.lit(False))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,

@@ -116,17 +116,18 @@ def game_extracts(spark: SparkSession, tables_dir: str, cutoff: int = 2016999999
 
 # ---------------------------------------------------------------- skaters
 
-def _skaters_with_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    skaters = read_table(spark, tables_dir, "skater_games")
-    players = read_table(spark, tables_dir, "players").select("player_id", "firstName", "lastName", "primaryPosition")
-    # The register is a dimension; adaptive execution broadcasts it once its real size is known.
-    return skaters.join(players, "player_id")
-
-
 def _career_totals(spark: SparkSession, tables_dir: str, measures: Sequence[str]) -> DataFrame:
-    joined = _skaters_with_players(spark, tables_dir)
-    return joined.groupBy("player_id", "firstName", "lastName", "primaryPosition").agg(
-        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+    """Per registered player: sums of the measures (0 when all null).
+
+    Box scores are summed per player first (map-side partial aggregation), so only one row per
+    player meets the register in the join.
+    """
+    sums = (read_table(spark, tables_dir, "skater_games").groupBy("player_id")
+            .agg(*[F.sum(m).alias(m) for m in measures]))
+    players = read_table(spark, tables_dir, "players").select("player_id", "firstName", "lastName", "primaryPosition")
+    return players.join(sums, "player_id").select(
+        "player_id", "firstName", "lastName", "primaryPosition",
+        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
 
 
 def player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +147,9 @@ def takeaway_ratio_leaders(spark: SparkSession, tables_dir: str, k: int = 30) ->
 
 def team_power_play_leaders(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The k teams whose skaters average the most power-play goals per game appearance."""
-    joined = _skaters_with_players(spark, tables_dir)
-    return (joined.groupBy("team_id").agg(F.avg("powerPlayGoals").alias("mean_power_play_goals"))
+    skaters = read_table(spark, tables_dir, "skater_games")
+    registered = skaters.join(read_table(spark, tables_dir, "players").select("player_id"), "player_id", "left_semi")
+    return (registered.groupBy("team_id").agg(F.avg("powerPlayGoals").alias("mean_power_play_goals"))
             .where(F.col("mean_power_play_goals").isNotNull())
             .orderBy(F.desc("mean_power_play_goals"), F.asc("team_id")).limit(k))
 

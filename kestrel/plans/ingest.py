@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.geo import CITY_BOX, inside_box
+from kestrel.functions.geo import CITY_BOX, inside_box_flag
 from kestrel.functions.timeparse import clock_hour
 from kestrel.sources.schemas import TABLE_DDL
 from kestrel.sources.tables import read_table
@@ -30,7 +30,7 @@ def coordinate_rule(lat, lon):
     """Name of the first coordinate rule a tap fails, or null when its point is usable."""
     return (F.when(lat.isNull() | lon.isNull(), "missing_coordinates")
             .when((lat == 0) & (lon == 0), "zero_coordinates")
-            .when(~inside_box(lat, lon, CITY_BOX), "outside_city"))
+            .when(~inside_box_flag(lat, lon, CITY_BOX), "outside_city"))
 
 
 def validate_taps(taps: DataFrame) -> DataFrame:
