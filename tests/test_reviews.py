@@ -48,6 +48,7 @@ def test_large_lexicon_join_path_agrees(spark, tables, monkeypatch):
 
 
 def test_merge_counts_rules(spark):
+    # Made-up key/count records, several deliberately malformed, to exercise the parsing rules.
     records = spark.createDataFrame(
         [("a\t3",), ("a\t-1",), ("b\t+2",), ("b\t 2",), ("c\tNA",), ("c\t1.5",), ("d\t99999999999999999999",),
          ("e",), ("f\t4\t5",), ("\t7",)], "value string")
