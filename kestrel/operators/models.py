@@ -275,3 +275,21 @@ def covariance_eigenvalues(df: DataFrame, vector_col: str, dim: int) -> tuple[np
     scatter = np.sum([np.array(p["sums"]).reshape(dim, dim) for p in parts if p["n"]], axis=0)
     cov = scatter / (n - 1)
     return np.sort(np.linalg.eigvalsh(cov))[::-1], n
+
+
+def pca_project(train: DataFrame, test: DataFrame, k: int, input_col: str = "features",
+                output_col: str = "pca_features") -> tuple[DataFrame, DataFrame, list[float]]:
+    """Centre on the training mean and project both sets on the top-k training components.
+
+    Returns (projected train, projected test, explained variance ratios of the k components); the
+    scaler and the components are fitted on the training rows only.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import PCA, StandardScaler
+
+    pipeline = Pipeline(stages=[
+        StandardScaler(inputCol=input_col, outputCol="__centred", withMean=True, withStd=False),
+        PCA(k=k, inputCol="__centred", outputCol=output_col)])
+    model = pipeline.fit(train)
+    ratios = model.stages[-1].explainedVariance.toArray().tolist()
+    return (model.transform(train).drop("__centred"), model.transform(test).drop("__centred"), ratios)

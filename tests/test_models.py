@@ -65,3 +65,18 @@ def test_knn_matches_brute_force(spark):
         for _, j in cand:
             votes[labels[j]] = votes.get(labels[j], 0) + 1
         assert got[i] == min(votes, key=lambda c: (-votes[c], c))
+
+
+def test_pca_projection_matches_numpy(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(200, 4)) @ np.diag([3.0, 1.0, 0.5, 0.1])
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "id long, a double, b double, "
+                                                                                   "c double, d double")
+    data = models.assemble(df, ["a", "b", "c", "d"], keep=["id"])
+    train, test = data.where("id < 150"), data.where("id >= 150")
+    _, projected, ratios = models.pca_project(train, test, 2)
+    ev = np.sort(np.linalg.eigvalsh(np.cov(x[:150], rowvar=False)))[::-1]
+    assert np.allclose(ratios, ev[:2] / ev.sum(), atol=1e-9)
+    got = np.array([r["pca_features"].toArray() for r in projected.orderBy("id").collect()])
+    centred = x[150:] - x[:150].mean(axis=0)
+    assert np.allclose(np.abs(got[:, 0]).sum(), np.abs(centred @ np.linalg.eigh(np.cov(x[:150], rowvar=False))[1][:, -1]).sum())
