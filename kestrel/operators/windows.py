@@ -76,3 +76,19 @@ def cumulative_sums(df: DataFrame, order_col: str, cols: Sequence[str], descendi
     return (bucketed.select("*", *[F.sum(c).over(within).alias(f"__w_{c}") for c in cols])
             .join(F.broadcast(offsets), "__range")
             .select(*df.columns, *[(F.col(f"__o_{c}") + F.col(f"__w_{c}")).alias(f"cum_{c}") for c in cols]))
+
+
+def align_sequences(df: DataFrame, key: str, order_col: str, cols: Sequence[str], max_keys: int = 2000) -> DataFrame:
+    """Put each key's i-th observation (by ``order_col``) on row i, one column per key and measure.
+
+    Columns are named ``<key>_<measure>``; shorter sequences are padded with nulls and no sequence
+    is cut. Positions come from ``positions_within``, so a long sequence is never ranked in one task.
+    """
+    keys = sorted(r[0] for r in df.select(key).where(F.col(key).isNotNull()).distinct().limit(max_keys + 1).collect())
+    if len(keys) > max_keys:
+        raise ValueError(f"more than {max_keys} values of {key}")
+    positioned = positions_within(df.where(F.col(key).isNotNull()), [key], order_col)
+    wide = positioned.groupBy("position").pivot(key, keys).agg(*[F.first(c).alias(c) for c in cols])
+    if len(cols) == 1:
+        wide = wide.select("position", *[F.col(f"`{k}`").alias(f"{k}_{cols[0]}") for k in keys])
+    return wide

@@ -59,3 +59,12 @@ def test_neighbourhood_geojson_round_trip(spark, tables, tmp_path_factory):
     for f, e in zip(features, expected):
         coords = f["geometry"]["coordinates"] if f["geometry"] is not None else None
         assert coords == e["coordinates"]
+
+
+def test_commute_emissions_written_as_zone_and_total_tables(spark, tables, tmp_path_factory):
+    out = str(tmp_path_factory.mktemp("emissions"))
+    geography.write_commute_emissions(spark, tables, out)
+    zones = spark.read.parquet(os.path.join(out, "zones"))
+    totals = spark.read.parquet(os.path.join(out, "totals")).collect()
+    assert len(totals) == 1
+    assert totals[0]["driveways"] == zones.agg({"driveways": "sum"}).first()[0]

@@ -33,3 +33,11 @@ def test_bucketed_positions_equal_window_positions(spark):
     assert small == big and len(big) == 4000
     hot = sorted(i for g, i in big if g == "hot")
     assert [big[("hot", i)] for i in hot] == list(range(1, len(hot) + 1))
+
+
+def test_align_sequences_pads_without_cutting(spark):
+    from kestrel.operators.windows import align_sequences
+    df = spark.createDataFrame([(1, "a", 10.0), (2, "a", 11.0), (3, "a", 12.0), (4, "b", 20.0), (9, None, 1.0)],
+                               "id long, route string, lat double")
+    rows = [tuple(r) for r in align_sequences(df, "route", "id", ["lat"]).orderBy("position").collect()]
+    assert rows == [(1, 10.0, 20.0), (2, 11.0, None), (3, 12.0, None)]
