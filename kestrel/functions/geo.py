@@ -55,7 +55,7 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 
 # Two finite decimals separated by one comma, latitude first, e.g. "44.2312,-76.4860".
-LAT_LON_TEXT = r"^([+-]?[0-9]+(\.[0-9]+)?),([+-]?[0-9]+(\.[0-9]+)?)$"
+LAT_LON_TEXT = r"^([+-]?[0-9]+(\.[0-9]+)?),([+-]?[0-9]+(\.[0-9]+)?)\z"
 
 
 def parse_lat_lon(text: Column) -> tuple[Column, Column]:

@@ -6,6 +6,7 @@ can occur and count for nothing), while word counts split at runs of white space
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,30 +47,37 @@ def _word_set(lexicon: DataFrame, polarity: str, limit: int) -> list[str] | None
     return words if len(words) <= limit else None
 
 
+def _hits(tokens: Column, words: list[str]) -> Column:
+    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int") if words else F.lit(0)
+
+
+def _hits_of_many(lexicon: DataFrame, polarity: str):
+    """Function counting tokens found in a word list too long for a literal."""
+    words = frozenset(r["word"] for r in lexicon.where(F.col("polarity") == polarity).select("word").collect())
+    shared = lexicon.sparkSession.sparkContext.broadcast(words)
+
+    @F.pandas_udf("int")
+    def count(tokens: pd.Series) -> pd.Series:
+        known = shared.value
+        return tokens.map(lambda row: 0 if row is None else sum(t in known for t in row)).astype("int32")
+
+    return count
+
+
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "body",
                   id_col: str = "review_id", keep: tuple[str, ...] = ("product_id",)) -> DataFrame:
     """Positive and negative hits per review and class 1 when positive hits outnumber negative ones.
 
-    Repeated tokens count each time and a word on both lists counts for both. A word list of bounded
-    size is matched inside the projection (a hash-set lookup, no shuffle). A larger list is matched by
-    exploding tokens, joining the list and re-aggregating per review.
+    Repeated tokens count each time and a word on both lists counts for both. Lists are looked up row by row,
+    without a shuffle or an aggregation, so this also works on a stream: ordinary ones as a literal set, very
+    long ones as a set that is sent to each executor once.
     """
     positive = _word_set(lexicon, "positive", INLINE_LEXICON_LIMIT)
     negative = _word_set(lexicon, "negative", INLINE_LEXICON_LIMIT)
     tokens = space_tokens(F.col(text_col))
-    if positive is not None and negative is not None:
-        pos_hits = F.size(F.filter(tokens, lambda t: t.isin(positive))) if positive else F.lit(0)
-        neg_hits = F.size(F.filter(tokens, lambda t: t.isin(negative))) if negative else F.lit(0)
-        scored = reviews.select(id_col, *keep, pos_hits.cast("int").alias("positive_hits"),
-                                neg_hits.cast("int").alias("negative_hits"))
-    else:
-        exploded = reviews.select(id_col, F.explode(tokens).alias("word"))
-        hits = (exploded.join(lexicon, "word")
-                .groupBy(id_col)
-                .agg(F.count_if(F.col("polarity") == "positive").cast("int").alias("positive_hits"),
-                     F.count_if(F.col("polarity") == "negative").cast("int").alias("negative_hits")))
-        scored = (reviews.select(id_col, *keep).join(hits, id_col, "left")
-                  .fillna(0, ["positive_hits", "negative_hits"]))
+    hits = [_hits(tokens, words) if words is not None else _hits_of_many(lexicon, polarity)(tokens)
+            for polarity, words in (("positive", positive), ("negative", negative))]
+    scored = reviews.select(id_col, *keep, hits[0].alias("positive_hits"), hits[1].alias("negative_hits"))
     return scored.withColumn(
         "classification", F.when(F.col("positive_hits") > F.col("negative_hits"), 1).otherwise(0))
 
@@ -117,7 +125,7 @@ def merge_counts(records: DataFrame, record_col: str = "value") -> DataFrame:
     rest = F.expr(f"substring({record_col}, instr({record_col}, '\t') + 1)")
     parsed = records.select(
         key.alias("key"),
-        F.when(F.col(record_col).contains("\t") & rest.rlike("^[+-]?[0-9]+$"),
+        F.when(F.col(record_col).contains("\t") & rest.rlike(r"^[+-]?[0-9]+\z"),
                F.expr(f"try_cast(substring({record_col}, instr({record_col}, '\t') + 1) AS BIGINT)"))
         .alias("count"))
     return (parsed.where(F.col("count").isNotNull())

@@ -8,40 +8,44 @@ column instead and adds each range's starting offset, so no task sees more than
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _ranges(df: DataFrame, order: Column, name: str, buckets: int) -> DataFrame:
+    """Add ``name``: the approximately equal range of ``order`` (as a double) that a row is in, -1 for null."""
+    keyed = df.withColumn("__order", order.cast("double"))
+    cuts = keyed.agg(F.percentile_approx("__order", [i / buckets for i in range(1, buckets)], 4 * buckets)).first()[0]
+    if not cuts:
+        return keyed.withColumn(name, F.lit(-1.0)).drop("__order")
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    found = Bucketizer(splits=splits, inputCol="__order", outputCol=name, handleInvalid="keep").transform(keyed)
+    return found.withColumn(name, F.when(F.col("__order").isNull(), -1.0).otherwise(F.col(name))).drop("__order")
+
+
 def positions_within(df: DataFrame, by: Sequence[str], order_by: str | Sequence[str], name: str = "position",
-                     range_col: str | None = None, buckets: int = 256, small_input: int = 1_000_000) -> DataFrame:
-    """Add 1-based ``name`` = rank of each row within ``by`` by ascending ``order_by`` (a total order).
+                     range_col: str | None = None, buckets: int = 64) -> DataFrame:
+    """Add 1-based ``name`` = rank (a long) of each row within ``by`` by ascending ``order_by``, nulls first.
 
-    Inputs proven small by a count use one window per group. Larger ones are ranked inside
-    approximately equal ranges of ``range_col`` (a numeric column that never decreases along the
-    order, by default the first order column) and shifted by each (group, range) starting offset,
-    taken from a table with one row per group and range.
+    Rows are ranked inside approximately equal ranges of ``range_col`` (a numeric column that never decreases
+    along the order, by default the first order column) and shifted by each (group, range) starting offset, from a
+    table with one row per group and range. Rows with null keys form a group; every row is kept.
     """
     by = list(by)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    range_col = range_col or order[0]
-    if df.limit(small_input + 1).count() <= small_input:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    cuts = df.agg(F.percentile_approx(F.col(range_col).cast("double"),
-                                      [i / buckets for i in range(1, buckets)], 4 * buckets)).first()[0]
-    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__order", outputCol="__range").transform(
-        df.withColumn("__order", F.col(range_col).cast("double")))
-    sizes = bucketed.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(*by, "__range", F.coalesce(F.sum("__n").over(
-        Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"))
-    local = F.row_number().over(Window.partitionBy(*by, "__range").orderBy(*order))
-    return (bucketed.withColumn("__local", local)
-            .join(offsets, [*by, "__range"])
-            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
-            .drop("__order", "__range", "__local", "__offset"))
+    ranged = _ranges(df, F.col(range_col or order[0]), "__range", buckets)
+    sizes = ranged.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*by, "__range"]
+    offsets = sizes.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)])
+    return local.join(offsets, same).select(*df.columns, (F.col("__offset") + F.col("__local")).alias(name))
 
 
 def trailing_mean(col: Column | str, n: int, by: Sequence[str], order_by: Sequence[str]) -> Column:
@@ -52,22 +56,16 @@ def trailing_mean(col: Column | str, n: int, by: Sequence[str], order_by: Sequen
 
 
 def cumulative_sums(df: DataFrame, order_col: str, cols: Sequence[str], descending: bool = False,
-                    buckets: int = 256, small_input: int = 1_000_000) -> DataFrame:
+                    buckets: int = 64) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows up to and including this one in ``order_col`` order.
 
-    ``order_col`` must be unique (for example the keys of a grouped table). Small inputs use one window;
-    larger ones sum within ranges of the order column and add each range's starting offset.
+    ``order_col`` must be unique (for example the keys of a grouped table). Rows are summed within ranges of the
+    order column, and each range's starting offset is added.
     """
     cols = list(cols)
     key = F.col(order_col).cast("double")
     key = -key if descending else key
-    keyed = df.withColumn("__key", key)
-    if keyed.limit(small_input + 1).count() <= small_input:
-        w = Window.orderBy("__key").rowsBetween(Window.unboundedPreceding, 0)
-        return keyed.select("*", *[F.sum(c).over(w).alias(f"cum_{c}") for c in cols]).drop("__key")
-    cuts = keyed.agg(F.percentile_approx("__key", [i / buckets for i in range(1, buckets)], 4 * buckets)).first()[0]
-    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__key", outputCol="__range").transform(keyed)
+    bucketed = _ranges(df.withColumn("__key", key), F.col("__key"), "__range", buckets)
     totals = bucketed.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__range", *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")

@@ -92,6 +92,44 @@ def play_event_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.unionByName(types)
 
 
+def goal_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goals of every team in every game by three sources, and whether they agree.
+
+    The goal that decides a shootout counts in the result but is no play, so the winner may have one play fewer.
+    """
+    keys = ["game_id", "team_id"]
+    results = (read_table(spark, tables_dir, "game_results").dropDuplicates(["game_id", "HoA"]).groupBy(*keys)
+               .agg(F.sum("goals").alias("result_goals"),
+                    F.max((F.col("won") & (F.col("settled_in") == "SO")).cast("int")).alias("shootout")))
+    skaters = (read_table(spark, tables_dir, "skater_games").dropDuplicates(["game_id", "player_id"]).groupBy(*keys)
+               .agg(F.sum("goals").alias("skater_goals")))
+    plays = _plays(spark, tables_dir)
+    goals = (plays.where("event = 'Goal'").select("game_id", F.col("team_id_for").alias("team_id"), "play_id").distinct()
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("goal_plays")))
+    played = plays.select("game_id").distinct().withColumn("played", F.lit(0))
+    sides = [df.where(F.col("game_id").isNotNull() & F.col("team_id").isNotNull()) for df in (results, skaters, goals)]
+    joined = sides[0].join(sides[1], keys, "full").join(sides[2], keys, "full").join(played, "game_id", "left")
+    play_goals = F.coalesce("goal_plays", "played").cast("bigint")
+    agree = (F.col("skater_goals") == F.col("result_goals")) & (
+        (play_goals == F.col("result_goals")) | (F.col("shootout") == 1) & (play_goals == F.col("result_goals") - 1))
+    return joined.select(*keys, "result_goals", "skater_goals", play_goals.alias("play_goals"),
+                         F.coalesce(agree, F.lit(False)).alias("consistent"))
+
+
+GOAL_RECONCILIATION_SQL = """
+WITH r AS (SELECT game_id, team_id, sum(goals) AS g, bool_or(won AND settled_in = 'SO') AS so
+    FROM (SELECT DISTINCT ON (game_id, HoA) * FROM game_results) GROUP BY ALL),
+s AS (SELECT game_id, team_id, sum(goals) AS g FROM (SELECT DISTINCT ON (game_id, player_id) * FROM skater_games) GROUP BY ALL),
+p AS (SELECT game_id, team_id_for AS team_id, count(DISTINCT play_id) AS g FROM plays WHERE event = 'Goal' GROUP BY ALL),
+k AS (SELECT game_id, team_id FROM r UNION SELECT game_id, team_id FROM s UNION SELECT game_id, team_id FROM p),
+j AS (SELECT k.*, r.g AS rg, s.g AS sg, r.so,
+    CASE WHEN k.game_id IN (SELECT game_id FROM plays) THEN coalesce(p.g, 0) END AS pg
+    FROM k LEFT JOIN r USING (game_id, team_id) LEFT JOIN s USING (game_id, team_id) LEFT JOIN p USING (game_id, team_id))
+SELECT game_id, team_id, CAST(rg AS BIGINT) AS result_goals, CAST(sg AS BIGINT) AS skater_goals, pg AS play_goals,
+  coalesce(sg = rg AND (pg = rg OR (so AND pg = rg - 1)), false) AS consistent
+FROM j WHERE game_id IS NOT NULL AND team_id IS NOT NULL"""
+
+
 GAME_TABLES = ("plays", "skater_games", "game_results")
 
 
@@ -134,7 +172,8 @@ def player_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career totals of every skater measure per player, ranked by time on ice."""
     totals = _career_totals(spark, tables_dir, SKATER_MEASURES).withColumn("__neg_toi", -F.col("timeOnIce"))
     ranked = positions_within(totals, [], ["__neg_toi", "player_id"], name="rank")
-    return ranked.select("player_id", "firstName", "lastName", "primaryPosition", *SKATER_MEASURES, "rank")
+    return ranked.select("player_id", "firstName", "lastName", "primaryPosition", *SKATER_MEASURES,
+                         F.col("rank").cast("int").alias("rank"))
 
 
 def takeaway_ratio_leaders(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.geo import CITY_BOX, inside_box_flag
 from kestrel.functions.timeparse import clock_hour
 from kestrel.sources.schemas import TABLE_DDL
-from kestrel.sources.tables import read_table
+from kestrel.session import path_status, work_dir
+from kestrel.sources.tables import table_path
 from kestrel.streaming.jobs import _file_stream
 
 CLEAN_COLUMNS = ["tap_id", "service_date", "tap_time", "tap_hour", "route", "bus", "latitude", "longitude",
@@ -46,39 +47,42 @@ def clean_boardings(taps: DataFrame) -> DataFrame:
 
 
 def boardings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean boardings table the ingest job produces from the raw taps."""
-    return clean_boardings(read_table(spark, tables_dir, "boardings"))
+    """Run the ingest job over the raw taps and return the clean boardings table it keeps."""
+    base = work_dir(spark, "boardings")
+    start_ingest(spark, table_path(tables_dir, "boardings"), f"{base}/clean", f"{base}/quarantine",
+                 f"{base}/checkpoint").awaitTermination()
+    return read_clean_boardings(spark, f"{base}/clean")
 
 
-def _merge_batch(table_path: str, quarantine_path: str):
+def _merge_batch(clean_path: str, quarantine_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         checked = validate_taps(batch).persist()
         valid = checked.where(F.col("rule").isNull()).select(*CLEAN_COLUMNS)
-        if os.path.isdir(table_path):
+        if path_status(spark, clean_path) is not None:
             dates = [r[0] for r in valid.select("service_date").distinct().collect()]
-            existing = (spark.read.schema(CLEAN_DDL).parquet(table_path)
+            existing = (spark.read.schema(CLEAN_DDL).parquet(clean_path)
                         .where(F.col("service_date").isin(dates)).select("tap_id"))
             valid = valid.join(existing, "tap_id", "left_anti")
-        valid.write.mode("append").partitionBy("service_date").parquet(table_path)
+        valid.write.mode("append").partitionBy("service_date").parquet(clean_path)
         rejected = checked.where(F.col("rule").isNotNull()).select(*CLEAN_COLUMNS, "rule")
         rejected.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))
         checked.unpersist()
     return merge
 
 
-def start_ingest(spark: SparkSession, source_path: str, table_path: str, quarantine_path: str, checkpoint: str,
+def start_ingest(spark: SparkSession, source_path: str, clean_path: str, quarantine_path: str, checkpoint: str,
                  files_per_batch: int = 100, available_now: bool = True):
     """Start ingesting tap files from ``source_path``; returns the running streaming query."""
     taps = _file_stream(spark, source_path, TABLE_DDL["boardings"], files_per_batch)
-    writer = (taps.writeStream.foreachBatch(_merge_batch(table_path, quarantine_path))
+    writer = (taps.writeStream.foreachBatch(_merge_batch(clean_path, quarantine_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_clean_boardings(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_DDL).parquet(table_path).select(*CLEAN_COLUMNS)
+def read_clean_boardings(spark: SparkSession, clean_path: str) -> DataFrame:
+    return spark.read.schema(CLEAN_DDL).parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -51,6 +51,25 @@ def hourly_demand(spark: SparkSession, tables_dir: str, routes: Sequence[int] =
     return hours.groupBy("hour").agg(F.count(F.lit(1)).alias("num_passengers"))
 
 
+def route_daily_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest hour of every route on every service day, the earliest on ties, with its taps and the day's."""
+    taps = cleaned_taps(read_table(spark, tables_dir, "boardings")).dropDuplicates(["tap_id"])
+    hours = (taps.select("route", "service_date", clock_hour(F.col("tap_time")).alias("hour")).where("route is not null and hour is not null")
+             .groupBy("route", "service_date", "hour").agg(F.count(F.lit(1)).alias("n")))
+    busiest = F.max(F.struct("n", (-F.col("hour")).alias("earlier"))).alias("top")
+    return hours.groupBy("route", "service_date").agg(busiest, F.sum("n").alias("taps")).select(
+        "route", "service_date", (-F.col("top.earlier")).alias("peak_hour"), F.col("top.n").alias("peak_taps"), "taps")
+
+
+ROUTE_DAILY_PEAKS_SQL = """
+WITH taps AS (SELECT DISTINCT ON (tap_id) * FROM boardings WHERE latitude > 44 AND latitude < 45 AND longitude > -77
+    AND longitude < -76),
+hours AS (SELECT route, service_date, CAST(substr(tap_time, 1, 2) AS INT) AS hour, count(*) AS n FROM taps
+    WHERE route IS NOT NULL AND regexp_full_match(tap_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') GROUP BY ALL)
+SELECT route, service_date, first(hour ORDER BY n DESC, hour) AS peak_hour, max(n) AS peak_taps,
+  CAST(sum(n) AS BIGINT) AS taps FROM hours GROUP BY route, service_date"""
+
+
 def boarding_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned taps per exact (latitude, longitude): the table behind a boarding heat map."""
     taps = cleaned_taps(read_table(spark, tables_dir, "boardings"))

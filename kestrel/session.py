@@ -56,6 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` in whatever store it names, or None if nothing is there."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(hadoop_path) if system.exists(hadoop_path) else None
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's intermediate output under the shared checkpoint folder.
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import path_status
+
 
 def changelog_writer(path: str):
     """``foreachBatch`` function writing each batch's rows to ``<path>/batch_id=<id>``."""
@@ -23,7 +25,7 @@ def changelog_writer(path: str):
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Latest row per key over all written batches (an empty table before the first batch)."""
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    if path_status(spark, path) is None:
         return spark.createDataFrame([], schema)
     log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]

@@ -16,13 +16,19 @@ from kestrel.functions.timeparse import clock_hour
 from kestrel.operators import text
 from kestrel.sources.schemas import TABLE_DDL
 from kestrel.sources.tables import read_table, table_path
-from kestrel.session import work_dir
+from kestrel.session import path_status, work_dir
 from kestrel.streaming.changelog import changelog_writer, current_rows
 
 def _file_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int) -> DataFrame:
-    """Stream the files of a dataset folder, or a single file through a name filter on its folder."""
+    """Stream the files of a dataset folder, or a single file through a name filter on its folder.
+
+    State goes to RocksDB, which spills to disk, since the ids already seen outgrow an executor's memory.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    status = path_status(spark, path)
+    if status is not None and status.isFile():
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -71,11 +77,12 @@ def product_sentiment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def start_route_hours(spark: SparkSession, taps_path: str, output_path: str, checkpoint: str,
-                      lateness: str = "14 days", files_per_batch: int = 100, available_now: bool = True):
+                      lateness: str = "15 days", files_per_batch: int = 100, available_now: bool = True):
     """Start the route × day × hour tap-count stream; returns the running query.
 
     Event time is the service date. Re-sent taps (same tap_id) are dropped with state kept until the
-    watermark passes their day, so late rows up to ``lateness`` after their service date still count once.
+    watermark passes their day, so rows less than ``lateness`` after their service date still count once: with
+    15 days, those that arrive up to 14 days late. Counts are kept as long as their day can still change.
     """
     taps = (_file_stream(spark, taps_path, TABLE_DDL["boardings"], files_per_batch)
             .withColumn("event_time", F.col("service_date").cast("timestamp"))
@@ -83,7 +90,7 @@ def start_route_hours(spark: SparkSession, taps_path: str, output_path: str, che
             .dropDuplicates(["tap_id", "event_time"])
             .select("route", "service_date", clock_hour(F.col("tap_time")).alias("hour"), "event_time")
             .where(F.col("route").isNotNull() & F.col("hour").isNotNull()))
-    counts = taps.groupBy("route", "service_date", "hour").agg(F.count(F.lit(1)).alias("taps"))
+    counts = taps.groupBy("event_time", "route", "service_date", "hour").agg(F.count(F.lit(1)).alias("taps")).drop("event_time")
     writer = (counts.writeStream.outputMode("update").foreachBatch(changelog_writer(output_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -20,7 +20,7 @@ def tables(request, data_root):
     "shot_conversion", "shot_type_share", "shot_samples", "shot_audit", "play_event_values", "player_totals",
     "takeaway_ratio_leaders", "team_power_play_leaders", "skater_describe", "results_duplicate_games",
     "game_feature_correlation", "win_target_correlation", "pregame_features", "season_split",
-    "stratified_folds", "opponent_pairs", "holdout_split"])
+    "stratified_folds", "opponent_pairs", "holdout_split", "goal_reconciliation"])
 def test_hockey_matches_sql(spark, tables, name):
     assert_matches_sql(getattr(hockey, name)(spark, tables), getattr(hockey, name.upper() + "_SQL"), tables,
                        tol=1e-7)

@@ -10,6 +10,7 @@ import pytest
 from helpers import assert_matches_sql, assert_rows_match, duckdb_rows
 
 from kestrel.plans import hockey, ingest, reviews, transit
+from kestrel.operators import text
 from kestrel.plans.ingest import read_clean_boardings, read_quarantine, start_ingest
 from kestrel.streaming import jobs
 
@@ -72,6 +73,30 @@ def test_ingest_rerun_adds_nothing_twice(spark, tables, tmp_path_factory):
     assert read_quarantine(spark, quarantine).count() == bad[0][0]
 
 
+def test_ingest_into_a_uri_merges_too(spark, tables, tmp_path_factory):
+    base = tmp_path_factory.mktemp("ingest-uri")
+    source, table = os.path.join(tables, "boardings.parquet"), f"file://{base}/clean"
+    for run in ("first", "second"):
+        start_ingest(spark, source, table, f"file://{base}/bad", f"{base}/{run}").awaitTermination()
+    assert_matches_sql(read_clean_boardings(spark, table), ingest.BOARDINGS_INGEST_SQL, tables)
+
+
+def test_tap_fourteen_days_late_counts(spark, tmp_path_factory):
+    base = tmp_path_factory.mktemp("late")
+    inbox, out, ckpt = str(base / "inbox"), str(base / "out"), str(base / "ckpt")
+    for tap, day in ((1, "2025-03-15"), (2, "2025-03-16"), (3, "2025-03-02"), (4, "2025-02-20")):
+        spark.sql(f"select {tap}L tap_id, date'{day}' service_date, '08:00:00' tap_time, 5 route, 'b' bus, 44.5D latitude, "
+                  "-76.5D longitude, timestamp_ntz'2025-03-16 09:00:00' received_at").write.mode("append").parquet(inbox)
+        jobs.start_route_hours(spark, inbox, out, ckpt).awaitTermination()
+    days = {str(r.service_date) for r in jobs.route_hour_table(spark, out).collect()}
+    assert days == {"2025-03-15", "2025-03-16", "2025-03-02"}
+
+
+def test_long_word_lists_on_a_stream(spark, tables, monkeypatch):
+    monkeypatch.setattr(text, "INLINE_LEXICON_LIMIT", 5)
+    assert_matches_sql(jobs.product_sentiment_stream(spark, tables), reviews.PRODUCT_SENTIMENT_SQL, tables)
+
+
 def test_ingest_query_matches_sql(spark, tables):
     assert_matches_sql(ingest.boardings_ingest(spark, tables), ingest.BOARDINGS_INGEST_SQL, tables)
 

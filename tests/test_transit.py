@@ -6,7 +6,10 @@ import os
 
 import pytest
 from helpers import assert_matches_sql
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from kestrel.functions.timeparse import clock_hour
 from kestrel.operators.windows import positions_within
 from kestrel.plans import transit
 
@@ -17,27 +20,23 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", ["daily_riders", "route_frequency", "hourly_demand", "boarding_density",
-                                  "route_redundancy"])
+                                  "route_redundancy", "route_daily_peaks"])
 def test_transit_queries_match_sql(spark, tables, name):
     assert_matches_sql(getattr(transit, name)(spark, tables), getattr(transit, name.upper() + "_SQL"), tables,
                        tol=1e-7)
 
 
-def test_bucketed_positions_equal_window_positions(spark):
-    # One hot group holding most rows, several small groups, unordered ids.
-    rows = [(i * 7919 % 100003, "hot" if i % 4 else f"g{i % 5}") for i in range(4000)]
-    df = spark.createDataFrame(rows, "id long, grp string")
-    small = {(r["grp"], r["id"]): r["position"] for r in positions_within(df, ["grp"], "id").collect()}
-    big = {(r["grp"], r["id"]): r["position"]
-           for r in positions_within(df, ["grp"], "id", buckets=16, small_input=10).collect()}
-    assert small == big and len(big) == 4000
-    hot = sorted(i for g, i in big if g == "hot")
-    assert [big[("hot", i)] for i in hot] == list(range(1, len(hot) + 1))
-
-
-def test_align_sequences_pads_without_cutting(spark):
-    from kestrel.operators.windows import align_sequences
-    df = spark.createDataFrame([(1, "a", 10.0), (2, "a", 11.0), (3, "a", 12.0), (4, "b", 20.0), (9, None, 1.0)],
-                               "id long, route string, lat double")
-    rows = [tuple(r) for r in align_sequences(df, "route", "id", ["lat"]).orderBy("position").collect()]
-    assert rows == [(1, 10.0, 20.0), (2, 11.0, None), (3, 12.0, None)]
+def test_positions_equal_window_positions(spark):
+    # One hot group holding most rows, small groups, null keys and null order values.
+    rows = [(None if i % 97 == 0 else i * 7919 % 100003, i, None if i % 11 == 0 else "hot" if i % 4 else f"g{i % 5}")
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "v long, id long, grp string")
+    expected = df.withColumn("position", F.row_number().over(Window.partitionBy("grp").orderBy("v", "id")).cast("long"))
+    found = positions_within(df, ["grp"], ["v", "id"], buckets=16)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert positions_within(df.limit(0), ["grp"], "id").count() == 0
+
+
+def test_clock_text_ends_where_it_ends(spark):
+    rows = spark.createDataFrame([("08:15:00",), ("08:15:00\n",), ("24:00:00",), (None,)], "t string")
+    assert [r[0] for r in rows.select(clock_hour(F.col("t"))).collect()] == [8, None, None, None]
