@@ -246,7 +246,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records.select("record_id", "record_type", "target_uri",
                    F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
                    F.lit("text/html; charset=utf-8").alias("content_type"), "refers_to", "payload_digest",
-                   "payload_length", "payload").write.format("warc").mode("append").save(folder)
+                   "payload_length", "payload").write.format("warc").option("compression", "gzip").mode("append").save(folder)
     found = spark.read.format("warc").load(folder).where(F.col("record_type").isin("response", "revisit"))
     return found.select(
         F.regexp_extract("record_id", r"-?\d+$", 0).cast("long").alias("page_id"),
