@@ -25,13 +25,13 @@ ROWS_PER_BATCH = 256
 def file_schema(sequence_length: int, id_type: pa.DataType, wide: bool) -> pa.Schema:
     """Columns of a token file.
 
-    ``tokens`` and ``mask`` (1 for a token, 0 for padding) are fixed-size lists: NumPy views them as matrices
-    without copying. ``documents`` lists the documents that begin in the sequence and where. Ids take 16 bits
+    ``tokens`` and ``mask`` (true for a token, false for padding; a bit each) are fixed-size lists: any sequence is
+    read in place, without copying, and NumPy views all tokens as a matrix. ``documents`` lists the documents that begin in the sequence and where. Ids take 16 bits
     unless the vocabulary is ``wide``.
     """
     begins = pa.list_(pa.struct([("id", id_type), ("at", pa.int32())]))
     return pa.schema([("tokens", pa.list_(pa.uint32() if wide else pa.uint16(), sequence_length)),
-                      ("mask", pa.list_(pa.uint8(), sequence_length)), ("documents", begins)])
+                      ("mask", pa.list_(pa.bool_(), sequence_length)), ("documents", begins)])
 
 
 def _batch(schema: pa.Schema, ids: np.ndarray, begins: np.ndarray, names: pa.Array) -> pa.RecordBatch:
@@ -40,8 +40,7 @@ def _batch(schema: pa.Schema, ids: np.ndarray, begins: np.ndarray, names: pa.Arr
     rows = -(-len(ids) // length)
     tokens = np.zeros(rows * length, schema.field("tokens").type.value_type.to_pandas_dtype())
     tokens[:len(ids)] = ids
-    mask = np.zeros(rows * length, np.uint8)
-    mask[:len(ids)] = 1
+    mask = np.arange(rows * length) < len(ids)
     entries = pa.StructArray.from_arrays([names, pa.array(begins % length, pa.int32())],
                                          fields=list(schema.field("documents").type.value_type))
     offsets = np.searchsorted(begins, np.arange(rows + 1) * length)
@@ -126,7 +125,7 @@ def read_token_files(files: DataFrame, id_type: str = "long") -> DataFrame:
             for k in range(reader.num_record_batches):
                 part = reader.get_batch(k)
                 length = part.schema.field("tokens").type.list_size
-                real = int(np.count_nonzero(part.column("mask").flatten().to_numpy()))
+                real = part.column("mask").flatten().true_count
                 ids = part.column("tokens").flatten().to_numpy()[:real].astype("<u4")
                 view = memoryview(ids).cast("B")
                 lists = part.column("documents")

@@ -32,8 +32,8 @@ def test_round_trip(spark, documents, monkeypatch):
     system, name = fs.FileSystem.from_uri(first.path)
     batch = pa.ipc.open_file(system.open_input_file(name)).get_batch(0)
     tokens = batch.column("tokens").flatten().to_numpy(zero_copy_only=True).reshape(-1, 16)
-    mask = batch.column("mask").flatten().to_numpy(zero_copy_only=True).reshape(-1, 16)
-    assert tokens.shape == mask.shape and tokens.dtype == np.uint16
+    assert tokens.shape == (4, 16) and tokens.dtype == np.uint16
+    assert batch.column("mask").flatten().true_count == 64
 
 
 def test_empty_table(spark, documents):
