@@ -9,7 +9,10 @@ from kestrel.llm.tables import read_table
 
 #: 32-bit sums of whole-paragraph hashes, which decide equality.
 IDENTITY_LANES = 8
-#: Sums of word-pair hashes, two 32-bit lanes in each long, which measure likeness.
+#: Phrases, about three words long, end after a vowel or after anything but a small Latin letter. The text itself
+#: decides where, so an edit changes only the phrases around it.
+PHRASE_END = "(?<=[^b-df-hj-np-tv-z]) "
+#: Sums of phrase hashes, two 32-bit lanes in each long, which measure likeness.
 CONTENT_LONGS = 32
 _LOW = 0xFFFFFFFF
 _BOTH_LANES = 0x0000000100000001
@@ -25,18 +28,17 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     A fingerprint is the sum over the text's paragraphs (lines) of a vector hashed from each, every lane modulo
     2**32. So it does not depend on the order of paragraphs; adding or taking away a paragraph adds or
     subtracts that paragraph's fingerprint (see ``combined``). The first lanes hash whole paragraphs: texts with
-    the same paragraphs have equal ones, others practically never. Further lanes count bits of word-pair hashes, so that
+    the same paragraphs have equal ones, others practically never. Further lanes count bits of phrase hashes, so that
     texts with common phrases have similar ones. A null text counts as empty, which is one empty paragraph.
     """
     paragraphs = texts.select(*keys, F.explode(F.split(F.coalesce(text_column, F.lit("")), "\n")).alias("_paragraph"))
-    words = F.split("_paragraph", " ")
-    pairs = paragraphs.select(*keys, "_paragraph", F.posexplode(
-        F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))).alias("_word", "_pair"))
-    identity = [F.sum(F.when(F.col("_word") == 0, F.xxhash64(F.lit(lane), "_paragraph").bitwiseAND(F.lit(_LOW)))
+    phrases = paragraphs.select(*keys, "_paragraph", F.posexplode(F.split("_paragraph", PHRASE_END)).alias("_number", "_phrase"))
+    hashed = phrases.withColumn("_hash", F.xxhash64("_phrase"))
+    identity = [F.sum(F.when(F.col("_number") == 0, F.xxhash64(F.lit(lane), "_paragraph").bitwiseAND(F.lit(_LOW)))
                       .otherwise(0)).bitwiseAND(F.lit(_LOW)) for lane in range(IDENTITY_LANES)]
-    content = [F.sum(F.shiftrightunsigned("_pair", bit).bitwiseAND(F.lit(_BOTH_LANES))) for bit in range(CONTENT_LONGS)]
+    content = [F.sum(F.shiftrightunsigned("_hash", bit).bitwiseAND(F.lit(_BOTH_LANES))) for bit in range(CONTENT_LONGS)]
     lanes = [*identity, F.count("*"), *content]
-    sums = pairs.groupBy(*keys).agg(*(lane.alias(f"_lane{i}") for i, lane in enumerate(lanes)))
+    sums = hashed.groupBy(*keys).agg(*(lane.alias(f"_lane{i}") for i, lane in enumerate(lanes)))
     return sums.select(*keys, F.array(*(f"_lane{i}" for i in range(len(lanes)))).alias("fingerprint"))
 
 
@@ -55,7 +57,7 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of the larger text's word pairs that both texts have, 0 to 1; 1 for equal fingerprints.
+    """Estimated share of the larger text's phrases that both texts have, 0 to 1; 1 for equal fingerprints.
 
     The estimate comes from the fingerprints alone; for unlike texts it is 0 give or take about an eighth.
     """
