@@ -5,6 +5,7 @@ from __future__ import annotations
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shards = -(-total // SHARD_BYTES) or 1
     ranges = -(-shards // SHARDS_PER_RANGE)
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
-    # Equal texts meet in one shard of few: spread them by id as well, which the hash above does.
 
     def send(table: pa.Table) -> pa.Table:
         values, counts = np.unique(_shard_windows(table, width), return_counts=True)
@@ -79,15 +79,19 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         found = [part[np.isin(part, shared, assume_unique=True)].tobytes() for part in parts]
         return pa.table({"shard": table["shard"], "hashes": pa.array(found, pa.binary())})
 
-    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def remove(rows: pa.Table) -> pa.Table:
+        is_answer = rows["hashes"].is_valid()
+        table = rows.filter(pc.invert(is_answer))
         values, counts = np.unique(_shard_windows(table, width), return_counts=True)
-        elsewhere = [np.frombuffer(part, np.uint64) for part in answers["hashes"].to_pylist()]
+        elsewhere = [np.frombuffer(part, np.uint64) for part in rows["hashes"].filter(is_answer).to_pylist()]
         recurring = np.unique(np.concatenate([values[counts > 1], *elsewhere]))
         return _cut(table, recurring, width)
 
     asked = dealt.groupBy("shard").applyInArrow(send, "range long, shard long, hashes binary")
     answers = asked.groupBy("range").applyInArrow(compare, "shard long, hashes binary")
-    return (dealt.groupBy("shard").cogroup(answers.groupBy("shard"))
+    both = dealt.select("shard", "id", "text", F.lit(None).cast("binary").alias("hashes")).unionAll(answers.select(
+        "shard", F.lit(None).cast(id_type).alias("id"), F.lit(None).cast("string").alias("text"), "hashes"))
+    return (both.groupBy("shard")
             .applyInArrow(remove, f"id {id_type}, n_words long, n_removed long, clean_text string")
             .withColumnRenamed("id", id_column))
 
