@@ -122,8 +122,10 @@ def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, size: int, pe
                             lambda total, x: total + x)
     both = staged(both.where(differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
                   .select("a", "b", "id_a", "id_b"), "pairs")
+    asked = both.select(F.col("id_a").alias("id")).unionAll(both.select("id_b")).distinct()
+    texts = staged(docs.join(asked, "id", "left_semi"), "texts")  # the other texts are moved once at most
     for end in ("a", "b"):
-        both = both.join(docs.toDF(f"id_{end}", f"text_{end}"), f"id_{end}")
+        both = both.join(texts.toDF(f"id_{end}", f"text_{end}"), f"id_{end}")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
