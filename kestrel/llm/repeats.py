@@ -13,7 +13,7 @@ from kestrel.llm.tables import read_table
 from kestrel.llm.words import WHITE_SPACE, Words, cut_words, text_bytes, text_slices, window_hashes
 
 #: Text of the documents in one shard; its automaton holds no more than their recurring passages.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 5 << 20
 #: Shards whose window hashes one counting task compares, for each range of hash values.
 SHARDS_PER_RANGE = 8
 
@@ -45,6 +45,15 @@ def _runs(places: np.ndarray, width: int) -> list[tuple[int, int]]:
     return list(zip(begins.tolist(), ends.tolist()))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Ascending values as all their first bytes, all their second ones and so on, which shuffles compress well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").reshape(-1)
+
+
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 35) -> DataFrame:
     """Cut every word that lies in ``width`` consecutive words which also start anywhere else in ``docs``.
 
@@ -70,24 +79,24 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         parts = [(k, part) for k, part in enumerate(np.split(values, cuts)) if len(part)]
         return pa.table({"range": pa.array([k for k, _ in parts], pa.int64()),
                          "shard": pa.array([table["shard"][0].as_py()] * len(parts), pa.int64()),
-                         "hashes": pa.array([part.tobytes() for _, part in parts], pa.binary())})
+                         "hashes": pa.array([_planes(part) for _, part in parts], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(part, np.uint64) for part in table["hashes"].to_pylist()]
+        parts = [_from_planes(part) for part in table["hashes"].to_pylist()]
         every = np.sort(np.concatenate(parts))
         shared = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [part[np.isin(part, shared, assume_unique=True)].tobytes() for part in parts]
+        found = [_planes(part[np.isin(part, shared, assume_unique=True)]) for part in parts]
         return pa.table({"shard": table["shard"], "hashes": pa.array(found, pa.binary())})
 
     def remove(rows: pa.Table) -> pa.Table:
         is_answer = rows["hashes"].is_valid()
         table = rows.filter(pc.invert(is_answer))
         values, counts = np.unique(_shard_windows(table, width), return_counts=True)
-        elsewhere = [np.frombuffer(part, np.uint64) for part in rows["hashes"].filter(is_answer).to_pylist()]
+        elsewhere = [_from_planes(part) for part in rows["hashes"].filter(is_answer).to_pylist()]
         recurring = np.unique(np.concatenate([values[counts > 1], *elsewhere]))
         return _cut(table, recurring, width)
 
-    asked = dealt.groupBy("shard").applyInArrow(send, "range long, shard long, hashes binary")
+    asked = dealt.select("shard", "text").groupBy("shard").applyInArrow(send, "range long, shard long, hashes binary")
     answers = asked.groupBy("range").applyInArrow(compare, "shard long, hashes binary")
     both = dealt.select("shard", "id", "text", F.lit(None).cast("binary").alias("hashes")).unionAll(answers.select(
         "shard", F.lit(None).cast(id_type).alias("id"), F.lit(None).cast("string").alias("text"), "hashes"))
