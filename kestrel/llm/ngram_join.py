@@ -18,7 +18,7 @@ from kestrel.llm.words import WHITE_SPACE, cut_words, mix, text_bytes, text_slic
 #: ``MOST_FREQUENT`` can be.
 FREQUENT, MOST_FREQUENT = 100, 1_000_000
 #: Documents sharing a key are paired with each other up to this number; beyond, with the most typical of them first.
-PAIRED = 12
+PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
 BLOCK = 4096
 ENTRIES_PER_PART = 1_500_000
