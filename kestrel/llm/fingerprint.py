@@ -9,13 +9,17 @@ from kestrel.llm.tables import read_table
 
 #: 32-bit sums of whole-paragraph hashes, which decide equality.
 IDENTITY_LANES = 8
-#: Phrases, about three words long, end after a vowel or after anything but a small Latin letter. The text itself
-#: decides where, so an edit changes only the phrases around it.
-PHRASE_END = "(?<=[^b-df-hj-np-tv-z]) "
+#: Phrases, about three words long, end with a line, after a vowel, or after anything but a small Latin letter. The text
+#: itself decides where, so an edit changes only the phrases around it, and moving a line changes none. The pattern looks back only
+#: where it has found white space, which spares most characters the slow part.
+PHRASE_END = r"[\n ](?<=\n|[^\nb-df-hj-np-tv-z] )"
+#: Phrases whose bits are counted in bytes, eight counts in each long, before they are added to the wide lanes.
+COUNTED = 127
 #: Sums of phrase hashes, two 32-bit lanes in each long, which measure likeness.
 CONTENT_LONGS = 32
 _LOW = 0xFFFFFFFF
-_BOTH_LANES = 0x0000000100000001
+_EVERY_BYTE = 0x0101010101010101
+_BOTH_BYTES = 0x000000FF000000FF
 
 #: Ranges into which a table is cut to find each row's successor.
 MOST_RANGES = 4096
@@ -31,15 +35,21 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     the same paragraphs have equal ones, others practically never. Further lanes count bits of phrase hashes, so that
     texts with common phrases have similar ones. A null text counts as empty, which is one empty paragraph.
     """
-    paragraphs = texts.select(*keys, F.explode(F.split(F.coalesce(text_column, F.lit("")), "\n")).alias("_paragraph"))
-    phrases = paragraphs.select(*keys, "_paragraph", F.posexplode(F.split("_paragraph", PHRASE_END)).alias("_number", "_phrase"))
-    hashed = phrases.withColumn("_hash", F.xxhash64("_phrase"))
-    identity = [F.sum(F.when(F.col("_number") == 0, F.xxhash64(F.lit(lane), "_paragraph").bitwiseAND(F.lit(_LOW)))
-                      .otherwise(0)).bitwiseAND(F.lit(_LOW)) for lane in range(IDENTITY_LANES)]
-    content = [F.sum(F.shiftrightunsigned("_hash", bit).bitwiseAND(F.lit(_BOTH_LANES))) for bit in range(CONTENT_LONGS)]
-    lanes = [*identity, F.count("*"), *content]
-    sums = hashed.groupBy(*keys).agg(*(lane.alias(f"_lane{i}") for i, lane in enumerate(lanes)))
-    return sums.select(*keys, F.array(*(f"_lane{i}" for i in range(len(lanes)))).alias("fingerprint"))
+    def identity(lane: int) -> Column:
+        return F.aggregate("_paragraphs", F.lit(0).cast("long"), lambda done, paragraph: (
+            done + F.xxhash64(F.lit(lane), paragraph).bitwiseAND(F.lit(_LOW))).bitwiseAND(F.lit(_LOW)))
+
+    whole = texts.select(*keys, F.coalesce(text_column, F.lit("")).alias("_text")).withColumn("_paragraphs", F.split("_text", "\n"))
+    whole = whole.withColumn("_identity", F.array(*map(identity, range(IDENTITY_LANES))))
+    phrases = whole.select(*keys, "_identity", F.posexplode(F.split("_text", PHRASE_END)).alias("_number", "_phrase")).select(
+        *keys, "_identity", F.floor(F.col("_number") / COUNTED).alias("_chunk"), F.xxhash64("_phrase").alias("_hash"))
+    counted = phrases.groupBy(*keys, "_identity", "_chunk").agg(F.count("*").alias("_count"), *(
+        F.sum(F.shiftrightunsigned("_hash", bit).bitwiseAND(F.lit(_EVERY_BYTE))).alias(f"_bits{bit}") for bit in range(8)))
+    content = [F.sum(F.shiftrightunsigned(f"_bits{lane % 8}", lane // 8 * 8).bitwiseAND(F.lit(_BOTH_BYTES)))
+               for lane in range(CONTENT_LONGS)]
+    sums = counted.groupBy(*keys, "_identity").agg(F.sum("_count").alias("_count"), *(
+        lane.alias(f"_lane{i}") for i, lane in enumerate(content)))
+    return sums.select(*keys, F.concat("_identity", F.array("_count", *(f"_lane{i}" for i in range(CONTENT_LONGS)))).alias("fingerprint"))
 
 
 def combined(left: Column, right: Column, sign: int = 1) -> Column:

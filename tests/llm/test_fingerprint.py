@@ -9,14 +9,15 @@ from kestrel.llm import fingerprint
 from kestrel.llm.fingerprint import combined, document_fingerprints, fingerprints, likeness
 
 ROWS = [(1, "first line\nsecond line of text\nthird"), (2, "third\nfirst line\nsecond line of text"), (3, "first line"),
-        (4, "second line of text\nthird"), (5, None), (6, ""), (7, "first line\nfirst line"), (8, "first  line")]
+        (4, "second line of text\nthird"), (5, None), (6, ""), (7, "first line\nfirst line"), (8, "first  line"),
+        (9, " indented line\nplain line"), (10, "plain line\n indented line")]
 
 
 def test_algebra(documents):
     found = fingerprints(documents(ROWS), ["doc_id"])
     by_id = {r.doc_id: r.fingerprint for r in found.collect()}
-    assert by_id[1] == by_id[2] and by_id[5] == by_id[6]
-    assert len({tuple(x) for x in by_id.values()}) == 6
+    assert by_id[1] == by_id[2] and by_id[5] == by_id[6] and by_id[9] == by_id[10]
+    assert len({tuple(x) for x in by_id.values()}) == 7
     pair = found.where("doc_id = 3").select(F.col("fingerprint").alias("a")).crossJoin(
         found.where("doc_id = 4").select(F.col("fingerprint").alias("b"))).crossJoin(
         found.where("doc_id = 1").select(F.col("fingerprint").alias("c")))
