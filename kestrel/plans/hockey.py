@@ -205,13 +205,14 @@ def skater_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- team games
 
-def labelled_team_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_team_games(spark: SparkSession, tables_dir: str, games_table: str = "team_games",
+                        results_table: str = "game_results") -> DataFrame:
     """Regular-season 'all'-situation team rows from 2010 on, joined to results with WON as 0/1."""
-    games = read_table(spark, tables_dir, "team_games")
+    games = read_table(spark, tables_dir, games_table)
     kept = games.where(~F.coalesce(F.col("season") < FIRST_SEASON, F.lit(False))
                        & ~F.coalesce(F.col("playoffGame") == 1, F.lit(False))
                        & (F.col("situation") == "all"))
-    results = read_table(spark, tables_dir, "game_results").select(
+    results = read_table(spark, tables_dir, results_table).select(
         F.col("game_id").alias("gameId"), F.upper("HoA").alias("home_or_away"),
         F.when(F.col("won") == F.lit(True), 1).otherwise(0).alias("WON"))
     return kept.join(results, ["gameId", "home_or_away"])
@@ -229,9 +230,10 @@ def paired_ratio(for_col: str, against_col: str):
             .when(f + a == 0, F.lit(0.5)).otherwise(f / (f + a)))
 
 
-def game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def game_rows(spark: SparkSession, tables_dir: str, games_table: str = "team_games",
+              results_table: str = "game_results") -> DataFrame:
     """Labelled game rows without ambiguous games, with the For/Against pairs turned into ratios."""
-    labelled = labelled_team_games(spark, tables_dir)
+    labelled = labelled_team_games(spark, tables_dir, games_table, results_table)
     ambiguous = duplicate_keys(labelled, ["gameId", "home_or_away", "WON"]).select("gameId").distinct()
     clean = labelled.join(ambiguous, "gameId", "left_anti")
     return clean.select("team", "season", "gameId",
@@ -290,6 +292,19 @@ def pregame_features(spark: SparkSession, tables_dir: str, lengths: Sequence[int
     return min_max_scale(complete, [name for name, _ in prev_cols])
 
 
+def team_form_features(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = (1, 3)) -> DataFrame:
+    """Recent form of every team before each game of its full seasons, carried over from one season to the next.
+
+    ``<measure>Prev<n>`` is the mean of the team's previous n games, scaled to 0-1 over the result; a constant column
+    is null. Games with too few earlier ones, or a null measure in the last of them, are left out.
+    """
+    rows = game_rows(spark, tables_dir, "season_team_games", "season_results")
+    means = {f"{m}Prev{n}": trailing_mean(m, n, ["team"], ["gameId"]) for m in ["WON", *GAME_MEASURES] for n in lengths}
+    trailing = materialize(rows.select("gameId", "home_or_away", "season", "team", "WON",
+                                       *[mean.alias(name) for name, mean in means.items()]))
+    return min_max_scale(trailing.na.drop(subset=list(means)), list(means))
+
+
 def prev_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if "Prev" in c]
 
@@ -458,6 +473,22 @@ SELECT team, home_or_away, gameId, season, WON, {rescale} FROM comp"""
 
 PREGAME_FEATURES_SQL = _pregame_sql()
 
+
+def _team_form_sql() -> str:
+    rows = _GAME_ROWS_SQL.replace("team_games t", "season_team_games t").replace("game_results r", "season_results r")
+    means = {f"{m}Prev{n}": (m, n) for m in ["WON", *GAME_MEASURES] for n in (1, 3)}
+    over = {n: f"(PARTITION BY team ORDER BY gameId ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)" for n in (1, 3)}
+    trail = ", ".join(f"CASE WHEN count({m}) OVER {over[n]} = {n} THEN avg({m}) OVER {over[n]} END AS {c}"
+                      for c, (m, n) in means.items())
+    scaled = ", ".join(f"({c} - min({c}) OVER ()) / nullif(max({c}) OVER () - min({c}) OVER (), 0) AS {c}" for c in means)
+    return f"""WITH {rows},
+trail AS (SELECT gameId, home_or_away, season, team, WON, {trail} FROM game_rows),
+complete AS (SELECT * FROM trail WHERE {' AND '.join(f'{c} IS NOT NULL' for c in means)})
+SELECT gameId, home_or_away, season, team, WON, {scaled} FROM complete"""
+
+
+TEAM_FORM_FEATURES_SQL = _team_form_sql()
+
 SEASON_SPLIT_SQL = f"""WITH p AS ({PREGAME_FEATURES_SQL})
 SELECT gameId, home_or_away, CASE WHEN season < 2018 THEN 'train' ELSE 'test' END AS split FROM p
 WHERE season <= 2018"""

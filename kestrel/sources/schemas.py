@@ -55,7 +55,7 @@ TABLE_DDL = {
     "game_results": "game_id BIGINT, team_id INT, HoA STRING, won BOOLEAN, settled_in STRING, head_coach STRING, "
                     "goals INT, shots INT, hits INT, pim INT, powerPlayOpportunities INT, powerPlayGoals INT, "
                     "faceOffWinPercentage DOUBLE, giveaways INT, takeaways INT",
+    "season_results": "game_id BIGINT, team_id BIGINT, HoA STRING, won BOOLEAN, settled_in STRING, goals INT, shots INT",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
-
-
+TABLE_DDL["season_team_games"] = TABLE_DDL["team_games"]

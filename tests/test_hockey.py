@@ -26,6 +26,12 @@ def test_hockey_matches_sql(spark, tables, name):
                        tol=1e-7)
 
 
+def test_team_form_has_rows_and_matches_sql(spark, tables):
+    found = hockey.team_form_features(spark, tables)
+    assert found.count() > 100
+    assert_matches_sql(found, hockey.TEAM_FORM_FEATURES_SQL, tables, tol=1e-7)
+
+
 def test_paired_ratio_golden(spark):
     df = spark.createDataFrame([(3.0, 1.0), (0.0, 0.0), (None, 1.0)], "f double, a double")
     got = [r[0] for r in df.select(hockey.paired_ratio("f", "a")).collect()]
