@@ -47,7 +47,8 @@ def band_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One key per band (column) and non-empty text (row) from the minima of its hashed shingles."""
     hashes, bounds = line_shingles(data, offsets)
     small = (hashes >> np.uint64(32)).astype(np.uint32)
-    minima = np.stack([np.minimum.reduceat((small ^ (small >> np.uint32(15))) * factor, bounds[:-1]) for factor in _MULTIPLIERS])
+    small ^= small >> np.uint32(15)
+    minima = np.stack([np.minimum.reduceat(small * factor, bounds[:-1]) for factor in _MULTIPLIERS])
     keys = np.zeros((BANDS, len(bounds) - 1), np.uint64)
     for row in range(ROWS):
         keys = mix(keys * np.uint64(3) + minima[row::ROWS].astype(np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None])
@@ -87,13 +88,18 @@ def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                sets = []
+                members, sizes = [], []  # of all pairs' sets: the pair in the upper 11 bits, a shingle's hash in the others
                 for name in ("line_a", "line_b"):
                     hashes, bounds = line_shingles(*text_bytes(part.column(name)))
-                    sets.append([np.unique(hashes[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())])
-                common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-                kept = [100 * c >= percent * (len(x) + len(y) - c) for c, x, y in zip(common, *sets)]
-                yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                    pair = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(bounds))
+                    members.append(np.unique(pair << np.uint64(53) | hashes >> np.uint64(11)))
+                    sizes.append(per_pair(members[-1], part.num_rows))
+                both = np.sort(np.concatenate(members))
+                common = per_pair(both[1:][both[1:] == both[:-1]], part.num_rows)
+                yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * (sizes[0] + sizes[1] - common)))
+
+    def per_pair(members: np.ndarray, pairs: int) -> np.ndarray:
+        return np.bincount((members >> np.uint64(53)).astype(np.int64), minlength=pairs)
 
     return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
             .select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long"))
