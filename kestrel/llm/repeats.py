@@ -71,7 +71,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = -(-total // SHARD_BYTES) or 1
     ranges = -(-shards // SHARDS_PER_RANGE)
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards)))
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Both passes over the texts, and the answers, are dealt in the same way, so that the texts are moved only once.
+    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(shards))).repartition(tasks, "shard")
 
     def send(table: pa.Table) -> pa.Table:
         values, counts = np.unique(_shard_windows(table, width), return_counts=True)
@@ -96,8 +98,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         recurring = np.unique(np.concatenate([values[counts > 1], *elsewhere]))
         return _cut(table, recurring, width)
 
-    asked = dealt.select("shard", "text").groupBy("shard").applyInArrow(send, "range long, shard long, hashes binary")
-    answers = asked.groupBy("range").applyInArrow(compare, "shard long, hashes binary")
+    asked = dealt.select("shard", "id", "text").groupBy("shard").applyInArrow(send, "range long, shard long, hashes binary")
+    answers = asked.groupBy("range").applyInArrow(compare, "shard long, hashes binary").repartition(tasks, "shard")
     both = dealt.select("shard", "id", "text", F.lit(None).cast("binary").alias("hashes")).unionAll(answers.select(
         "shard", F.lit(None).cast(id_type).alias("id"), F.lit(None).cast("string").alias("text"), "hashes"))
     return (both.groupBy("shard")
