@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.session import work_dir
 
+#: Whether a query's shuffle files go when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """The table ``<tables_dir>/<name>.parquet``, with only the named columns."""
@@ -15,8 +18,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    The result has no lineage: it is computed once, and losing an executor later costs none of it.
+    The result has no lineage: it is computed once, and losing an executor later costs none of it. So Spark
+    can delete the shuffle files behind it at once, instead of keeping those of all steps to the end of the job.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
