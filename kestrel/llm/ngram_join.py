@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.matching import BLOB_SCHEMA, close_sizes, entry_blobs, key_ranges, pairs_within, runs, value_blobs
+from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, close_sizes, entry_blobs, key_ranges, pairs_within, runs, value_blobs
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import WHITE_SPACE, cut_words, mix, text_bytes, text_slices, window_hashes
 
 #: Prefix n-grams in at least this many documents are frequent; so many more in large tables that no more than
 #: ``MOST_FREQUENT`` can be.
 FREQUENT, MOST_FREQUENT = 100, 1_000_000
-#: Documents sharing a key are paired with each other up to this number; beyond, with the most typical of them first.
+#: Documents sharing a key are paired with each other up to this number; beyond, with the most typical ones first.
 PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
 BLOCK = 4096
@@ -81,7 +82,7 @@ def _frequent(described: DataFrame, total: int, parts: int) -> np.ndarray:
 
 
 def _meetings(described: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of items that share a key; for keys of many items, each ``a`` with its ``key``."""
+    """Pairs (``a``, ``b``) of items that share a key; for keys of many items, each ``a`` with its ``key`` and ``size``."""
     total = described.agg(F.sum(F.length("first"))).first()[0] or 0
     parts = total // 8 // ENTRIES_PER_PART + 1
     frequent = described.sparkSession.sparkContext.broadcast(_frequent(described, total // 8, parts))
@@ -107,20 +108,37 @@ def _meetings(described: DataFrame, percent: int) -> DataFrame:
         return pa.table({"a": np.concatenate([pairs[:, 0], many["item"]]),
                          "b": pa.array(np.concatenate([pairs[:, 1], many["item"]]),
                                        mask=np.arange(len(pairs) + len(many)) >= len(pairs)),
-                         "key": np.concatenate([np.zeros(len(pairs), np.int64), (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)])})
+                         "key": np.concatenate([np.zeros(len(pairs), np.int64), (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
+                         "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
 
-    return staged(key_ranges(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long, key long"), "meetings")
+    return staged(key_ranges(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long, key long, size int"), "meetings")
+
+
+def _stars(many: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each item with the most typical one of about its size under every key that it shares with many.
+
+    Size classes are as wide as linked sets can differ, and laid twice, half a class apart: so copies of nearly the same
+    size always have a class, and its most typical item, in common.
+    """
+    step = math.log(100 / percent) * SIZE_STEPS
+    shared = many.groupBy("a").agg(F.count("*").alias("shared"))
+    classed = many.withColumn("class", F.explode(F.array(2 * F.floor(F.col("size") / step),
+                                                         2 * F.floor(F.col("size") / step + 0.5) + 1)))
+    hubs = classed.join(shared, "a").groupBy("key", "class").agg(F.max(F.struct("shared", "a"))["a"].alias("hub"))
+    return classed.join(hubs, ["key", "class"]).where("a <> hub").select(
+        F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose whole sets are similar enough. Sketches rule out most others before texts are read."""
+    """Those of ``pairs`` whose whole sets are similar enough. Sizes and sketches rule out most others before texts are read."""
     described = items.select("item", "id", "n_shingles", "sketch")
     both = pairs.select("a", "b").distinct()
     for end in ("a", "b"):
         both = both.join(described.toDF(end, f"id_{end}", f"n_{end}", f"sketch_{end}"), end)
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                             lambda total, x: total + x)
-    both = staged(both.where(differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    both = staged(both.where(close & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
                   .select("a", "b", "id_a", "id_b"), "pairs")
     asked = both.select(F.col("id_a").alias("id")).unionAll(both.select("id_b")).distinct()
     texts = staged(docs.join(asked, "id", "left_semi"), "texts")  # the other texts are moved once at most
@@ -178,7 +196,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     The join is exact. Documents with equal sets are one item from the start. Each item is indexed under the first
     members of its set in hash order: under rare ones singly, under frequent ones in combinations of two
     neighbours, so that boilerplate does not bring unlike documents together. Items that share a key are compared
-    on whole texts; where many do, first with the most typical of them, and then those that are still apart and
+    on whole texts; where many do, first with the most typical of about their size, and then those that are still apart and
     whose sketches allow a link. So a group of any number of near copies costs about one comparison each.
 
     Returns the id column, ``n_shingles`` (size of the set) and ``component_id``, the smallest id reachable by links.
@@ -190,12 +208,8 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     items = staged(described.where("n_shingles > 0 and id is not null").groupBy("item").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "items")
     met = _meetings(described.where("id is not null"), percent)
-    many = met.where("b is null").select("key", "a")
-    typical = F.struct("shared", "a")
-    shared = many.groupBy("a").agg(F.count("*").alias("shared"))
-    hubs = many.join(shared, "a").groupBy("key").agg(F.max(typical)["a"].alias("hub"))
-    stars = many.join(hubs, "key").where("a <> hub").select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
-    links = _verified(met.where("b is not null").select("a", "b").unionAll(stars), items, rows, size, percent)
+    many = met.where("b is null").select("key", "a", "size")
+    links = _verified(met.where("b is not null").select("a", "b").unionAll(_stars(many, percent)), items, rows, size, percent)
     groups = components(links)
     more = _verified(_remaining(many, groups, items, percent), items, rows, size, percent)
     groups = components(links.unionAll(more))
