@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,7 +118,9 @@ def with_successors(docs: DataFrame, order_column: str = "doc_id", text_column:
     rows = rows.withColumn("_range", _range_of(F.col("_order"), sorted(set(bounds or []))))
     firsts = sorted(rows.groupBy("_range").agg(F.max("_order")).collect())  # a row for each range
     before = [(first, firsts[(i + 1) % len(firsts)][0]) for i, (_, first) in enumerate(firsts)]
-    targets = docs.sparkSession.createDataFrame(before, "_order long, _target int")
+    targets = docs.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps([{"_order": order, "_target": target} for order, target in before])),
+        "array<struct<_order: long, _target: int>>")))
     extra = rows.join(F.broadcast(targets), "_order").withColumn("_range", F.col("_target")).drop("_target")
     place = F.row_number().over(Window.partitionBy("_range").orderBy("_extra", F.desc("_order"), text_column))
     return rows.withColumn("_extra", F.lit(0)).unionByName(extra.withColumn("_extra", F.lit(1))).withColumn("_place", place)
