@@ -22,7 +22,7 @@ FREQUENT, MOST_FREQUENT = 100, 1_000_000
 PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
 BLOCK = 4096
-ENTRIES_PER_PART = 1_500_000
+ENTRIES_PER_PART = 1_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once, which bounds the memory of a task; one longer text is handled by itself.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
