@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.matching import BLOB_SCHEMA, entry_blobs, key_ranges, pairs_within, runs
+from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, runs
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import mix, span_hashes, text_bytes, text_slices
 
@@ -18,8 +18,11 @@ from kestrel.llm.words import mix, span_hashes, text_bytes, text_slices
 SHINGLE = 8
 #: Bands of three minima each: lines of similarity 0.8 share a band with a probability of 99.7 %.
 BANDS, ROWS = 8, 3
-#: Lines that share a band are all paired up to this number; beyond, each with the band's first and the one before it.
+#: Lines that share a band are all paired up to this number; beyond, each with the one that has most such bands, and
+#: then with those that are still in another component.
 PAIRED = 12
+#: Lines and bytes of text in a block, of which one task compares two.
+BLOCK, BLOCK_BYTES = 4096, 1 << 20
 TEXT_PER_PART = 16 << 20
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -55,8 +58,8 @@ def band_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return keys.T
 
 
-def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
-    """Verified links between different lines (``line_key``, ``line``) that share a band."""
+def _meetings(lines: DataFrame, parts: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines that share a band; for bands of many lines, each ``a`` with its ``band`` and ``size``."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, "line"):
             _, row = np.unique(batch.column("line_key").to_numpy(), return_index=True)
@@ -70,20 +73,28 @@ def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         entries, starts, lengths = runs(table)
-        first = np.repeat(entries["item"][starts], lengths) if len(starts) else np.zeros(0, np.int64)
-        inner = np.ones(len(entries), bool)
-        inner[starts] = False
-        items = entries["item"]
         left, right = pairs_within(starts, lengths, PAIRED)
-        pairs = np.concatenate([np.stack([items[left], items[right]], 1), np.stack([first[inner], items[inner]], 1),
-                                np.stack([items[np.flatnonzero(inner) - 1], items[inner]], 1)])
-        pairs = np.unique(pairs, axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs = np.unique(np.stack([entries["item"][left], entries["item"][right]], 1), axis=0)
+        many = entries[np.repeat(lengths, lengths) > PAIRED]
+        single = np.arange(len(pairs) + len(many)) >= len(pairs)
+        return pa.table({"a": np.concatenate([pairs[:, 0], many["item"]]),
+                         "b": pa.array(np.concatenate([pairs[:, 1], many["item"]]), mask=single),
+                         "band": np.concatenate([np.zeros(len(pairs), np.int64),
+                                                 (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
+                         "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
+
+    return staged(key_ranges(lines.mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long, band long, size int"), "meetings")
 
-    pairs = staged(key_ranges(lines.mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long").distinct(), "line-pairs")
-    asked = pairs.select(F.col("a").alias("line_key")).unionAll(pairs.select("b")).distinct()
-    texts = staged(lines.join(asked, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")), "lines")
 
+def _hub_pairs(many: DataFrame) -> DataFrame:
+    """Pairs of each line with the one of its band that has most bands of many lines."""
+    shared = many.groupBy("a").agg(F.count("*").alias("shared"))
+    hubs = many.join(shared, "a").groupBy("band").agg(F.max(F.struct("shared", "a"))["a"].alias("hub"))
+    return many.join(hubs, "band").where("a <> hub").select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose lines are similar enough."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
@@ -105,12 +116,80 @@ def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
             .select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long"))
 
 
+def _links_apart(many: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between similar lines that share a band of many lines and are in different components of ``groups``.
+
+    Only lines outside of a band's largest component are compared, with all others of the band, block by block. Of the
+    links in a task, those that join nothing new are left out, so there are fewer than lines.
+    """
+    members = (many.join(groups.select(F.col("node").alias("a"), "component"), "a", "left")
+               .withColumns({"component": F.coalesce("component", "a"), "bytes": F.exp(F.col("size") / SIZE_STEPS)}))
+
+    def blocks(lines, size):
+        return F.ceil(F.greatest(lines / BLOCK, size / BLOCK_BYTES))
+
+    bands = (members.groupBy("band", "component").agg(F.count("*").alias("lines"), F.sum("bytes").alias("bytes"))
+             .groupBy("band").agg(F.max(F.struct("lines", "component", "bytes")).alias("main"), F.sum("lines").alias("lines"),
+                                  F.sum("bytes").alias("bytes")).where(F.col("lines") > F.col("main.lines"))
+             .select("band", F.col("main.component").alias("main"), blocks(F.col("lines"), F.col("bytes")).alias("columns"),
+                     blocks(F.col("lines") - F.col("main.lines"), F.col("bytes") - F.col("main.bytes")).alias("rows")))
+    # the comparisons of a band are a table of cells: lines outside of the largest component by all lines
+    placed = (members.join(bands, "band").withColumns({
+        "column": F.pmod(F.xxhash64("a"), "columns"),
+        "row": F.when(F.col("component") != F.col("main"), F.pmod(F.xxhash64("a", F.lit(1)), "rows")).otherwise(-1)})
+        .join(texts.withColumnRenamed("line_key", "a"), "a"))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: row * F.col("columns") + F.col("column"))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.col("row") * F.col("columns") + column)
+    cells = placed.withColumn("cell", F.explode(F.when(F.col("row") < 0, down).otherwise(F.array_union(down, across))))
+
+    def compare(table: pa.Table) -> pa.Table:
+        row, column = divmod(table["cell"][0].as_py(), table["columns"][0].as_py())
+        items, inside = table["a"].to_numpy(), table["column"].to_numpy() == column
+        hashes, bounds = line_shingles(*text_bytes(table["line"]))
+        sets = [np.unique(hashes[first:last]) for first, last in zip(bounds[:-1], bounds[1:])]
+        sizes = np.array([len(s) for s in sets])
+        # parities of the members' numbers by hash: two sets differ in at least as many members as parities
+        sketch = np.stack([np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.uint64) for s in sets])
+        group = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        found = []
+        for i in np.flatnonzero(table["row"].to_numpy() == row):
+            at = np.flatnonzero(inside & (group != group[i])
+                                & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+            differing = np.bitwise_count(sketch[at] ^ sketch[i]).sum(1, dtype=np.int64)
+            at = at[differing * (100 + percent) <= (sizes[at] + sizes[i]) * (100 - percent)]
+            if len(at):
+                shared = np.isin(np.concatenate([sets[j] for j in at]), sets[i])
+                common = np.add.reduceat(shared, np.cumsum(sizes[at]) - sizes[at], dtype=np.int64)
+                at = at[100 * common >= percent * (sizes[at] + sizes[i] - common)]
+                joined, first = np.unique(group[at], return_index=True)
+                found += [(items[i], items[j]) for j in at[first]]
+                group[np.isin(group, joined)] = group[i]
+        links = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return staged(cells.select("band", "cell", "columns", "column", "row", "a", "component", "line")
+                  .groupBy("band", "cell").applyInArrow(compare, "a long, b long"), "links-apart")
+
+
+def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
+    """Components of different lines (``line_key``, ``line``) by links between similar ones that share a band."""
+    met = _meetings(lines, parts)
+    many = met.where("b is null").select("a", "band", "size")
+    pairs = staged(met.where("b is not null").select("a", "b").unionAll(_hub_pairs(many)).distinct(), "line-pairs")
+    asked = pairs.select(F.col("a").alias("line_key")).unionAll(pairs.select("b")).distinct()
+    texts = staged(lines.join(asked, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")), "lines")
+    groups = components(_verified(pairs, texts, percent))
+    more = _links_apart(many, groups, texts, percent)
+    return groups if more.isEmpty() else components(groups.toDF("a", "b").unionAll(more))
+
+
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """Keep one line of every group of lines whose character shingles have a Jaccard similarity of ``percent`` / 100.
 
     Groups are connected components of verified links; equal lines are one from the start, so a line in any number
     of documents is compared once. The line that stays is the first by id, then by place in the text. Lines of white
-    space stay. Similar lines are found by MinHash bands, which miss a pair of similarity 0.8 in one of 300 cases.
+    space stay. Similar lines are found by MinHash bands, which miss a pair of similarity 0.8 in one of 300 cases. Of
+    lines that share a band, in any number, all similar ones end in one component.
 
     Returns ``docs`` with the text's other lines taken out, and ``n_removed``, the number of those (replacing a column
     of that name). Null texts stay null. Of rows with equal ids, lines at the same place go together; rows with a null
@@ -119,8 +198,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("place", "line")).where(
         F.col("id").isNotNull() & F.col("line").rlike(r"\S")).withColumn("line_key", F.xxhash64("line"))
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    links = _similar_lines(rows.select("line_key", "line"), percent, total // TEXT_PER_PART + 1)
-    groups = components(links)
+    groups = _similar_lines(rows.select("line_key", "line"), percent, total // TEXT_PER_PART + 1)
     placed = staged(rows.select("line_key", "id", "place"), "places")
     firsts = placed.groupBy("line_key").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("copies"))
     firsts = firsts.join(groups.withColumnRenamed("node", "line_key"), "line_key", "left")

@@ -54,6 +54,22 @@ def test_against_all_pairs(documents):
     assert set(rows[0].asDict()) == {"doc_id", "text", "lang", "source", "n_chars", "n_removed"}
 
 
+def test_many_variants_of_one_line(documents):
+    """Made-up lines: each variant is like the original, but not like the other variants."""
+    draw = random.Random(4)
+    original = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(400))
+    texts = {0: original}
+    for i in range(1, 161):
+        line = list(original)
+        for place in draw.sample(range(10, 390, 9), 4):
+            line[place] = draw.choice("0123456789")
+        texts[i] = "".join(line)
+    for i in range(161, 181):  # the same for another line that begins alike
+        texts[i] = original[:300] + "%05d" % draw.randrange(100_000) + original[:95].upper()
+    rows = drop_repeated_lines(documents(list(texts.items()))).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == brute_force(texts)
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
