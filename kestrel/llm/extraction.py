@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ ASIDE_COST = 0.25
 #: Elements whose content is never running text of a page.
 ASIDE_ELEMENTS = frozenset("""nav header footer aside form button select option dialog menu iframe object svg canvas
     noscript template title""".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words in a class, id or role that mark menus, notices, adverts, comments and the like, or a wrapper around one and the article.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent
     cookie cookies copyright disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
     pagination pager popup promo promotion promoted related replies reply respond search share sharing sidebar signup
@@ -33,6 +34,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
     strike strong sub sup time tt u var wbr img""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+#: Words in marked elements count so much when no article element tells whether the mark is that of a wrapper.
+MARKED_SHARE = 0.1
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)                                     # a markup comment
     |<(script|style|textarea)\b.*?(?:</\1\s*>|\Z)                             # content that is not markup
@@ -42,62 +45,91 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)                                     #
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE_ELEMENTS:
-        return not (name == "header" and in_article)
+def _mark(name: str, attributes: str) -> str:
+    """The first class, id or role of an element that has one of ``ASIDE_WORDS``, or an empty text."""
     if name in ("html", "body") or name in ARTICLE or not attributes:
-        return False
-    return any(word in ASIDE_WORDS for names in _NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(names)).lower()))
+        return ""
+    return next((own.lower() for names in _NAMES.findall(attributes) for own in "".join(names).split()
+                 if not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", own).lower()))), "")
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Tags and texts of a page in order: feature, text (empty for a tag), whether an article, whether set aside.
+class Token(NamedTuple):
+    """A tag or text of a page, and where it stands."""
 
-    A tag's feature is its name, a text's the block element around it; both tell whether they are part of a menu,
-    notice, comment section or the like. Unclosed elements end with the one around them.
-    """
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]
+    feature: str  #: a tag's name, or the block element around a text
+    text: str  #: empty for a tag
+    in_article: bool
+    aside: bool  #: in one of ``ASIDE_ELEMENTS``
+    marks: tuple[str, ...]  #: of the elements around it, see ``_mark``
+
+
+def tokens(page: str) -> Iterator[Token]:
+    """Tags and texts of a page in order. Unclosed elements end with the one around them."""
+    opened: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
     for match in _TOKEN.finditer(page):
         token = match[0]
         name = (match[3] or "").lower()
         if not name:
             if token[0] != "<" or token == "<":
                 block = next((own for own, *_ in reversed(opened) if own not in INLINE), "")
-                yield f"text {block}" + "!" * opened[-1][2], token, opened[-1][1], opened[-1][2]
+                yield Token(f"text {block}", token, *opened[-1][1:])
             continue
         if match[2]:
             at = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), 0)
-            _, in_article, aside = opened[at] if at else opened[-1]
+            _, in_article, aside, marks = opened[at] if at else opened[-1]
             if at:
                 del opened[at:]
-            yield f"/{name}" + "!" * aside, "", in_article and name not in ARTICLE, aside
+            yield Token(f"/{name}", "", in_article and name not in ARTICLE, aside, marks)
             continue
         if name in ("p", "li") and opened[-1][0] == name:
             opened.pop()
-        _, in_article, aside = opened[-1]
-        aside = aside or _is_aside(name, match[4], in_article)
-        yield name + "!" * aside, "", in_article, aside
+        _, in_article, aside, marks = opened[-1]
+        aside = aside or name in ASIDE_ELEMENTS and not (name == "header" and in_article)
+        mark = _mark(name, match[4])
+        marks = (*marks, mark) if mark else marks
+        yield Token(name, "", in_article, aside, marks)
         if name not in VOID and not match[4].endswith("/"):
-            opened.append((name, in_article or name in ARTICLE and not aside, aside))
+            opened.append((name, in_article or name in ARTICLE and not aside, aside, marks))
+
+
+def _depths(found: list[Token], weights: dict[str, float]) -> tuple[list[int], int | None]:
+    """Marks around each token, without those learned to be around articles; and the fewest around an article element."""
+    known: dict[tuple[str, ...], int] = {(): 0}
+    for token in found:
+        if token.marks not in known:
+            known[token.marks] = sum(weights.get(f"class {mark}", 0.0) <= 0.5 for mark in token.marks)
+    depths = [known[token.marks] for token in found]
+    return depths, min((depth for token, depth in zip(found, depths) if token.feature in ARTICLE and not token.aside), default=None)
 
 
 def token_counts(page: str) -> Counter:
-    """How often each feature stands inside and outside the page's marked article; texts count by words."""
-    found: Counter = Counter()
-    for feature, text, in_article, aside in tokens(page):
-        found[feature, in_article and not aside] += len(text.split()) if text else not feature.startswith("text")
-    return found
+    """How often each feature stands inside and outside the page's marked article; texts count by words.
+
+    Features of what is set aside end with an exclamation mark. Marks are features too, which count the words in them.
+    """
+    counts: Counter = Counter()
+    found = list(tokens(page))
+    depths, wrappers = _depths(found, {})
+    for (feature, text, in_article, aside, marks), depth in zip(found, depths):
+        aside = aside or depth > (wrappers or 0)
+        number = len(text.split()) if text else not feature.startswith("text")
+        counts[feature + "!" * aside, in_article and not aside] += number
+        if text:
+            for mark in set(marks):
+                counts[f"class {mark}", in_article and not aside] += number
+    return counts
 
 
 def weight(feature: str, inside: float, outside: float) -> float:
-    """Score of a word or a tag, from how often it stands inside and outside of articles.
+    """Score of a word, a tag or a mark, from how often it stands inside and outside of articles.
 
     Words score up to 1, those rarely in articles nothing; tags cost up to ``TAG_COST``. Ten tokens' worth of prior
-    knowledge stand in for features not met in a marked page.
+    knowledge stand in for features not met in a marked page. A mark's score is the share of its words that are in articles.
     """
-    prior = 0.02 if feature.endswith("!") else 0.98
+    prior = 0.02 if feature.endswith("!") or feature.startswith("class ") else 0.98
     share = (inside + 10 * prior) / (inside + outside + 10)
+    if feature.startswith("class "):
+        return share
     if feature.startswith("text "):
         return share if share > 0.5 else 0.0
     if feature.endswith("!"):
@@ -105,14 +137,12 @@ def weight(feature: str, inside: float, outside: float) -> float:
     return -TAG_COST * (1 - share) if share < 0.5 else -0.2 * (1 - share) - 1e-6
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the contiguous region whose words and tags have the largest sum, without what is set aside in it.
-
-    Blocks are joined by one space and white space within them becomes one; character references are decoded.
-    """
-    found = list(tokens(page or ""))
+def _best_region(found: list[Token], asides: list[bool], weights: dict[str, float]) -> tuple[float, int, int]:
+    """Score, begin and end of the contiguous region whose words and tags have the largest sum."""
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
-    for i, (feature, text, _, _) in enumerate(found):
+    for i, ((feature, text, *_), aside) in enumerate(zip(found, asides)):
+        if aside:
+            feature += "!"
         score = weights.get(feature)
         if score is None:
             score = weights[feature] = weight(feature, 0, 0)
@@ -123,11 +153,33 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         total += score
         if total > best:
             best, region = total, (begin, i + 1)
+    return best, *region
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """Text of the contiguous region whose words and tags have the largest sum, without what is set aside in it.
+
+    Marked elements are set aside, but for wrappers: those around every article element of the page, or, if it has none,
+    those that hold so much more text than there is outside that the article must be in them.
+    Blocks are joined by one space and white space within them becomes one; character references are decoded.
+    """
+    found = list(tokens(page or ""))
+    depths, wrappers = _depths(found, weights)
+    asides = [token.aside or depth > (wrappers or 0) for token, depth in zip(found, depths)]
+    best, begin, end = _best_region(found, asides, weights)
+    for level in range(1, max(depths, default=0) + 1) if wrappers is None else ():
+        words = sum(len(token.text.split()) for token, depth in zip(found, depths) if depth >= level and not token.aside)
+        if words * MARKED_SHARE ** level <= best:
+            break
+        inner = [token.aside or depth > level for token, depth in zip(found, depths)]
+        score, *region = _best_region(found, inner, weights)
+        if score * MARKED_SHARE ** level > best:
+            best, asides, (begin, end) = score * MARKED_SHARE ** level, inner, region
     blocks = [""]
-    for feature, text, _, aside in found[region[0]:region[1]]:
+    for (feature, text, *_), aside in zip(found[begin:end], asides[begin:end]):
         if text:
             blocks[-1] += "" if aside else text
-        elif feature.strip("/!") not in INLINE:
+        elif feature.strip("/") not in INLINE:
             blocks.append("")
     return " ".join(word for block in blocks for word in html.unescape(block).split())
 

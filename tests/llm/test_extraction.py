@@ -4,7 +4,7 @@ import html
 import os
 import re
 
-from kestrel.llm.extraction import extract_text, main_text, page_texts
+from kestrel.llm.extraction import extract_text, learn_weights, main_text, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>Head line</title><style>p > b {}</style><script>var a = "<p>no</p>";</script></head>
 <body class="menu-open"><header><h1>Site name</h1></header><nav class=top><a href="/">Home</a> <a href="/b">All news</a></nav>
@@ -20,6 +20,28 @@ def test_surroundings_are_left_out():
     assert main_text(PAGE, {}) == "Head line & more First paragraph with a link. Second, with a break. One Two Fin."
 
 
+def test_wrappers_named_after_a_sidebar():
+    story = "<h2>Head line</h2>" + "<p>A sentence of the story.</p>" * 20
+    text = "Head line" + " A sentence of the story." * 20
+    side = '<div class="sidebar"><p>Other stories that you may like.</p></div>'
+    comments = '<div id="comments"><article class="comment"><p>I liked this very much.</p></article></div>'
+    for wrapper in ("content-sidebar-wrap", "has-sidebar"):
+        for element in ("article", "main", "div"):
+            page = f'<header>My site</header><div class="{wrapper}">{side}<{element}>{story}</{element}>{side}</div>'
+            assert main_text(page, {}) == text
+    assert main_text(f"<article>{story}</article>{comments}", {}) == text
+    assert main_text(f'<div class="has-sidebar"><article>{story}</article>{comments}</div>', {}) == text
+
+
+def test_wrappers_are_learned_from_marked_pages(spark):
+    long, short = "<p>" + "A sentence of the story. " * 20 + "</p>", "<p>A short story of one line.</p>"
+    pages = spark.createDataFrame([(i, f'<div class="has-sidebar"><article>{long}</article></div>') for i in range(5)],
+                                  "page_id long, html string")
+    page = f'<p>My site has a name</p><hr><div class="has-sidebar">{short}</div><div class="sidebar">{short}</div>'
+    assert "A short story" not in main_text(page, {})
+    assert main_text(page, learn_weights(pages)).count("A short story of one line.") == 1
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "just words & more"), (4, "<p>cut off <b>in the mid"), (5, "<nav>only a menu</nav>"),
              (6, "<p>a < b</p>"), (7, "<p>" + "long " * 50_000), (8, "<script>never closed"), (2, "<p>twin</p>")]
