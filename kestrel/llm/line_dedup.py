@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, runs
+from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, runs, without_hot_keys
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import mix, span_hashes, text_bytes, text_slices
 
@@ -24,6 +24,8 @@ PAIRED = 12
 #: Lines and bytes of text in a block, of which one task compares two.
 BLOCK, BLOCK_BYTES = 4096, 1 << 20
 TEXT_PER_PART = 16 << 20
+#: Index entries that one task takes; bands that make more are met by rows.
+MOST_ENTRIES = 2_000_000
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -83,7 +85,12 @@ def _meetings(lines: DataFrame, parts: int) -> DataFrame:
                                                  (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
                          "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
 
-    return staged(key_ranges(lines.mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long, band long, size int"), "meetings")
+    blobs, hot = without_hot_keys(staged(lines.mapInArrow(index, BLOB_SCHEMA), "bands"), MOST_ENTRIES)
+    met = key_ranges(blobs, meet, "a long, b long, band long, size int")
+    if hot is not None:
+        band = F.shiftleft(F.col("part").cast("long"), 32) + F.col("key")
+        met = met.unionAll(hot.select(F.col("item").alias("a"), F.lit(None).cast("long").alias("b"), band.alias("band"), "size"))
+    return staged(met, "meetings")
 
 
 def _hub_pairs(many: DataFrame) -> DataFrame:

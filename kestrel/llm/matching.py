@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: One index entry: 32 bits of a key (its range tells more of it), the item that has it, and the item's size on a
 #: logarithmic scale. Keys that agree by chance only cost a comparison.
@@ -62,6 +65,45 @@ def key_ranges(blobs: DataFrame, task, schema: str) -> DataFrame:
     return blobs.groupBy("part").applyInArrow(task, schema)
 
 
+def without_hot_keys(blobs: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Take keys of very many entries out of ``blobs``, so that every key range fits a task.
+
+    Only ranges of over ``most`` entries are looked into; a key is hot if it has over an eighth of that. Returns the
+    other entries, and those of hot keys as rows (``part``, ``key``, ``item``, ``size``), or None if there are none.
+    """
+    full = {row.part for row in blobs.groupBy("part").agg(F.sum(F.length("entries")).alias("bytes"))
+            .where(F.col("bytes") > most * ENTRY.itemsize).select("part").collect()}
+    if not full:
+        return blobs, None
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, blob in zip(batch.column("part").to_pylist(), batch.column("entries")):
+                keys, number = np.unique(np.frombuffer(blob.as_buffer(), ENTRY)["key"], return_counts=True)
+                yield pa.record_batch({"part": pa.array([part] * len(keys), pa.int32()), "key": keys.astype(np.int64), "number": number})
+
+    hot: dict[int, list[int]] = {}
+    for row in (blobs.where(F.col("part").isin(full)).mapInArrow(count, "part int, key long, number long").groupBy("part", "key")
+                .agg(F.sum("number").alias("number")).where(F.col("number") > most // 8).collect()):
+        hot.setdefault(row.part, []).append(row.key)
+    if not hot:
+        return blobs, None
+
+    def split(batches: Iterator[pa.RecordBatch], taken: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, blob in zip(batch.column("part").to_pylist(), batch.column("entries")):
+                entries = np.frombuffer(blob.as_buffer(), ENTRY)
+                own = entries[np.isin(entries["key"], np.array(hot[part], np.uint32)) == taken]
+                parts = pa.array([part] * (len(own) if taken else 1), pa.int32())
+                yield (pa.record_batch({"part": parts, "key": own["key"].astype(np.int64), "item": own["item"].copy(),
+                                        "size": own["size"].astype(np.int32)}) if taken
+                       else pa.record_batch({"part": parts, "entries": pa.array([own.tobytes()], pa.binary())}))
+
+    among = blobs.where(F.col("part").isin(set(hot)))
+    rest = blobs.where(~F.col("part").isin(set(hot))).unionAll(among.mapInArrow(lambda batches: split(batches, False), BLOB_SCHEMA))
+    return rest, among.mapInArrow(lambda batches: split(batches, True), "part int, key long, item long, size int").distinct()
+
+
 def pairs_within(starts: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of entries in the same run, for runs of at most ``most`` entries."""
     ends = np.repeat(starts + lengths, lengths)

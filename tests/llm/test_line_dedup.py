@@ -3,7 +3,11 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
+from kestrel.llm import line_dedup, matching
 from kestrel.llm.line_dedup import documents_without_repeated_lines, drop_repeated_lines
+from kestrel.llm.matching import ENTRY
 
 
 def brute_force(texts, threshold=0.8, size=8):
@@ -70,6 +74,24 @@ def test_many_variants_of_one_line(documents):
     assert {r.doc_id: (r.text, r.n_removed) for r in rows} == brute_force(texts)
 
 
+def test_no_task_gets_all_lines_of_a_large_band(documents, monkeypatch):
+    """Made-up lines that differ in their last characters, so that most share their bands."""
+    draw = random.Random(5)
+    common = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(300))
+    texts = {i: common + "%04d" % i for i in range(400)} | {400: common[:40], 401: "another line", 402: common[::-1]}
+    sent = []
+
+    def key_ranges(blobs, task, schema):
+        sent.append(blobs.agg(F.sum(F.length("entries"))).first()[0] // ENTRY.itemsize)
+        return matching.key_ranges(blobs, task, schema)
+
+    monkeypatch.setattr(line_dedup, "key_ranges", key_ranges)
+    monkeypatch.setattr(line_dedup, "MOST_ENTRIES", 800, raising=False)
+    rows = drop_repeated_lines(documents(list(texts.items()))).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in rows} == brute_force(texts)
+    assert sent[0] <= 800
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
