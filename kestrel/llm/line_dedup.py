@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, runs, without_hot_keys
+from kestrel.llm.matching import (BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, parity_sketches, possible_link,
+                                  runs, without_hot_keys)
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import mix, span_hashes, text_bytes, text_slices
 
@@ -100,8 +101,22 @@ def _hub_pairs(many: DataFrame) -> DataFrame:
     return many.join(hubs, "band").where("a <> hub").select(F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b"))
 
 
+def _described(lines: DataFrame) -> DataFrame:
+    """Adds to every line the number of its different shingles and a sketch of them."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, offsets in text_slices(batches, "line"):
+            hashes, bounds = line_shingles(data, offsets)
+            line = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(bounds))
+            members = np.unique(line << np.uint64(44) | hashes >> np.uint64(20))
+            bounds = np.searchsorted(members, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(44))
+            yield (batch.append_column("n_shingles", pa.array(np.diff(bounds)))
+                   .append_column("sketch", parity_sketches(members, bounds)))
+
+    return lines.mapInArrow(describe, "line_key long, line string, n_shingles long, sketch array<long>")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose lines are similar enough."""
+    """Those of ``pairs`` whose lines are similar enough. Sizes and sketches rule out most others before texts are read."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
@@ -119,7 +134,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def per_pair(members: np.ndarray, pairs: int) -> np.ndarray:
         return np.bincount((members >> np.uint64(53)).astype(np.int64), minlength=pairs)
 
-    return (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    sketches = texts.select("line_key", "n_shingles", "sketch")
+    pairs = (pairs.join(sketches.toDF("a", "n_a", "sketch_a"), "a").join(sketches.toDF("b", "n_b", "sketch_b"), "b")
+             .where(possible_link("n_a", "n_b", "sketch_a", "sketch_b", percent)).select("a", "b"))
+    lines = texts.select("line_key", "line")
+    return (pairs.join(lines.toDF("a", "line_a"), "a").join(lines.toDF("b", "line_b"), "b")
             .select("a", "b", "line_a", "line_b").mapInArrow(verify, "a long, b long"))
 
 
@@ -144,7 +163,7 @@ def _links_apart(many: DataFrame, groups: DataFrame, texts: DataFrame, percent:
     placed = (members.join(bands, "band").withColumns({
         "column": F.pmod(F.xxhash64("a"), "columns"),
         "row": F.when(F.col("component") != F.col("main"), F.pmod(F.xxhash64("a", F.lit(1)), "rows")).otherwise(-1)})
-        .join(texts.withColumnRenamed("line_key", "a"), "a"))
+        .join(texts.select(F.col("line_key").alias("a"), "line"), "a"))
     down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: row * F.col("columns") + F.col("column"))
     across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.col("row") * F.col("columns") + column)
     cells = placed.withColumn("cell", F.explode(F.when(F.col("row") < 0, down).otherwise(F.array_union(down, across))))
@@ -184,7 +203,7 @@ def _similar_lines(lines: DataFrame, percent: int, parts: int) -> DataFrame:
     many = met.where("b is null").select("a", "band", "size")
     pairs = staged(met.where("b is not null").select("a", "b").unionAll(_hub_pairs(many)).distinct(), "line-pairs")
     asked = pairs.select(F.col("a").alias("line_key")).unionAll(pairs.select("b")).distinct()
-    texts = staged(lines.join(asked, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line")), "lines")
+    texts = staged(_described(lines.join(asked, "line_key", "left_semi").groupBy("line_key").agg(F.min("line").alias("line"))), "lines")
     groups = components(_verified(pairs, texts, percent))
     more = _links_apart(many, groups, texts, percent)
     return groups if more.isEmpty() else components(groups.toDF("a", "b").unionAll(more))

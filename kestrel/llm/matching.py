@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: One index entry: 32 bits of a key (its range tells more of it), the item that has it, and the item's size on a
@@ -114,3 +114,30 @@ def pairs_within(starts: np.ndarray, lengths: np.ndarray, most: int) -> tuple[np
         left.append(at)
         right.append(at + step)
     return np.concatenate(left), np.concatenate(right)
+
+
+def parity_sketches(members: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each set of hashes: the parities of its members' numbers by hash, in 64-bit words.
+
+    A sketch has as many bits as its set has members, rounded up to a power of two. Two sets differ in at least as many
+    members as parities, so sketches rule out links between sets of any size.
+    """
+    sizes = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(1, np.diff(offsets)))).astype(np.int64))
+    begins = np.cumsum(sizes) - sizes
+    own = np.repeat(np.arange(len(sizes)), np.diff(offsets))
+    at = (members & (sizes[own] - 1).astype(np.uint64)).astype(np.int64) + begins[own]
+    words = np.packbits((np.bincount(at, minlength=int(sizes.sum())) & 1).astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes // 64)]), pa.int32()), pa.array(words))
+
+
+def possible_link(size_a: str, size_b: str, sketch_a: str, sketch_b: str, percent: int) -> Column:
+    """Whether sizes and sketches allow two sets a similarity of ``percent``; never false for sets that have it."""
+    def folded(sketch: str, other: str) -> Column:
+        half = F.size(other)  # sets of similar sizes have equally long sketches, or one is twice as long as the other
+        return F.when(F.size(sketch) > half, F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half),
+                                                        lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+    differing = F.aggregate(F.zip_with(folded(sketch_a, sketch_b), folded(sketch_b, sketch_a), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, x: total + x)
+    return F.when(100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b),
+                  differing * (100 + percent) <= (F.col(size_a) + F.col(size_b)) * (100 - percent)).otherwise(False)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
-from kestrel.llm.matching import BLOB_SCHEMA, SIZE_STEPS, close_sizes, entry_blobs, key_ranges, pairs_within, runs, value_blobs
+from kestrel.llm.matching import (BLOB_SCHEMA, SIZE_STEPS, close_sizes, entry_blobs, key_ranges, pairs_within, parity_sketches,
+                                  possible_link, runs, value_blobs, without_hot_keys)
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import WHITE_SPACE, cut_words, mix, text_bytes, text_slices, window_hashes
 
@@ -23,6 +24,8 @@ PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
 BLOCK = 4096
 ENTRIES_PER_PART = 1_000_000
+#: Index entries that one task takes; keys that make more are met by rows.
+MOST_ENTRIES = 4_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -54,8 +57,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
             yield pa.record_batch({
                 "id": batch.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "item": marks,
                 "first": pa.array([s[:2 * e + 2].tobytes() if e else b"" for s, e in zip(sets, slacks)], pa.binary()),
-                "sketch": pa.array([np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.int64).tolist()
-                                    if e else [] for s, e in zip(sets, slacks)], pa.list_(pa.int64()))})
+                "sketch": parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
 
     return staged(docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, item long, "
                                             "first binary, sketch array<long>"), "shingles")
@@ -111,7 +113,12 @@ def _meetings(described: DataFrame, percent: int) -> DataFrame:
                          "key": np.concatenate([np.zeros(len(pairs), np.int64), (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
                          "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
 
-    return staged(key_ranges(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), meet, "a long, b long, key long, size int"), "meetings")
+    blobs, hot = without_hot_keys(staged(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), "keys"), MOST_ENTRIES)
+    met = key_ranges(blobs, meet, "a long, b long, key long, size int")
+    if hot is not None:
+        key = F.shiftleft(F.col("part").cast("long"), 32) + F.col("key")
+        met = met.unionAll(hot.select(F.col("item").alias("a"), F.lit(None).cast("long").alias("b"), key.alias("key"), "size"))
+    return staged(met, "meetings")
 
 
 def _stars(many: DataFrame, percent: int) -> DataFrame:
@@ -135,10 +142,7 @@ def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, size: int, pe
     both = pairs.select("a", "b").distinct()
     for end in ("a", "b"):
         both = both.join(described.toDF(end, f"id_{end}", f"n_{end}", f"sketch_{end}"), end)
-    differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                            lambda total, x: total + x)
-    close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    both = staged(both.where(close & (differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+    both = staged(both.where(possible_link("n_a", "n_b", "sketch_a", "sketch_b", percent))
                   .select("a", "b", "id_a", "id_b"), "pairs")
     asked = both.select(F.col("id_a").alias("id")).unionAll(both.select("id_b")).distinct()
     texts = staged(docs.join(asked, "id", "left_semi"), "texts")  # the other texts are moved once at most
@@ -171,16 +175,24 @@ def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: in
         item, size = table["a"].to_numpy(), table["n_shingles"].to_numpy()
         group = np.where(table["component"].is_null().to_numpy(), item, table["component"].fill_null(0).to_numpy())
         own, low, high = table["own"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
-        sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 16)
+        lists = table["sketch"].combine_chunks()
+        bits, bounds = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         values, row = np.unique(group, return_inverse=True)
         largest = np.argmax(np.bincount(row)) if low == high else -1  # its members need no comparison among them
         found = []
-        for i in np.flatnonzero((row != largest) & (own == low)):
-            others = (own == high) & (row != row[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i]))
-            at = np.flatnonzero(others)
-            differing = np.bitwise_count(sketch[at] ^ sketch[i]).sum(1, dtype=np.int64)
-            at = at[differing * (100 + percent) <= (size[at] + size[i]) * (100 - percent)]
-            found.append(np.stack([np.minimum(item[at], item[i]), np.maximum(item[at], item[i])], 1))
+        for words in np.unique(np.diff(bounds)):
+            # sets of similar sizes have sketches of the same length, or one has the double, which is folded
+            same, twice = (np.flatnonzero(np.diff(bounds) == words * times) for times in (1, 2))
+            near = np.concatenate([same, twice])
+            wide = bits[bounds[twice][:, None] + np.arange(2 * words)]
+            sketch = np.concatenate([bits[bounds[same][:, None] + np.arange(words)], wide[:, :words] ^ wide[:, words:]])
+            for k in np.flatnonzero((row[near] != largest) & (own[near] == low)):
+                i, others = near[k], near if k < len(same) else same
+                at = np.flatnonzero((own[others] == high) & (row[others] != row[i])
+                                    & (100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i])))
+                differing = np.bitwise_count(sketch[at] ^ sketch[k]).sum(1, dtype=np.int64)
+                at = near[at[differing * (100 + percent) <= (size[near[at]] + size[i]) * (100 - percent)]]
+                found.append(np.stack([np.minimum(item[at], item[i]), np.maximum(item[at], item[i])], 1))
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 

@@ -4,7 +4,10 @@ import os
 import random
 import re
 
+import numpy as np
+
 from kestrel.llm import ngram_join
+from kestrel.llm.matching import parity_sketches, possible_link
 from kestrel.llm.ngram_join import link_documents, linked_documents
 
 
@@ -69,3 +72,41 @@ def test_whole_table(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in linked_documents(spark, tables).collect()} == brute_force(texts)
+
+
+def test_sketches_tell_large_sets_apart(documents, monkeypatch):
+    """Long unrelated documents that share boilerplate are not compared on their texts."""
+    draw = random.Random(8)
+    line = " ".join(f"common{i}" for i in range(400))
+    texts = [" ".join(f"w{draw.randint(0, 10**6)}" for _ in range(6000)) + " " + line for _ in range(60)]
+    texts.append(texts[0].replace("common7 ", "other "))
+    compared = []
+    verified = ngram_join._verified
+
+    def counting(pairs, *rest):
+        links = verified(pairs, *rest)
+        folder = links.sparkSession.conf.get("spark.checkpoint.dir")
+        latest = max((os.path.join(folder, name) for name in os.listdir(folder) if name.startswith("pairs-")), key=os.path.getmtime)
+        compared.append(links.sparkSession.read.parquet(latest).count())
+        return links
+
+    monkeypatch.setattr(ngram_join, "_verified", counting)
+    groups = {r.doc_id: r.component_id for r in link_documents(documents(list(enumerate(texts)))).collect()}
+    assert groups == {i: i % 60 for i in range(61)}
+    assert 1 <= sum(compared) <= 5
+
+
+def test_sketches_never_rule_out_a_link(spark):
+    draw = np.random.default_rng(1)
+    sets = []
+    for size in (1, 60, 64, 65, 1000, 5000):
+        left = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        sets += [left, np.union1d(left[size // 20:], draw.integers(0, 1 << 63, size // 17, dtype=np.uint64)),
+                 np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))]
+    sketches = parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])])).to_pylist()
+    rows = [(i, j, len(sets[i]), len(sets[j]), sketches[i], sketches[j]) for i in range(len(sets)) for j in range(i)]
+    pairs = spark.createDataFrame(rows, "i int, j int, n_a long, n_b long, a array<long>, b array<long>")
+    for r in pairs.withColumn("possible", possible_link("n_a", "n_b", "a", "b", 80)).collect():
+        common = len(np.intersect1d(sets[r.i], sets[r.j]))
+        linked = 100 * common >= 80 * (r.n_a + r.n_b - common)
+        assert r.possible if linked else not r.possible or r.n_a < 60
