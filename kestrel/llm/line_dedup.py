@@ -13,7 +13,7 @@ from kestrel.llm.components import components
 from kestrel.llm.matching import (BLOB_SCHEMA, SIZE_STEPS, entry_blobs, key_ranges, pairs_within, parity_sketches, possible_link,
                                   runs, without_hot_keys)
 from kestrel.llm.tables import read_table, staged
-from kestrel.llm.words import mix, span_hashes, text_bytes, text_slices
+from kestrel.llm.words import distinct, mix, span_hashes, text_bytes, text_slices
 
 #: Characters in a shingle.
 SHINGLE = 8
@@ -107,7 +107,7 @@ def _described(lines: DataFrame) -> DataFrame:
         for batch, data, offsets in text_slices(batches, "line"):
             hashes, bounds = line_shingles(data, offsets)
             line = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(bounds))
-            members = np.unique(line << np.uint64(44) | hashes >> np.uint64(20))
+            members = distinct(line << np.uint64(44) | hashes >> np.uint64(20))
             bounds = np.searchsorted(members, np.arange(batch.num_rows + 1, dtype=np.uint64) << np.uint64(44))
             yield (batch.append_column("n_shingles", pa.array(np.diff(bounds)))
                    .append_column("sketch", parity_sketches(members, bounds)))
@@ -125,7 +125,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 for name in ("line_a", "line_b"):
                     hashes, bounds = line_shingles(*text_bytes(part.column(name)))
                     pair = np.repeat(np.arange(part.num_rows, dtype=np.uint64), np.diff(bounds))
-                    members.append(np.unique(pair << np.uint64(53) | hashes >> np.uint64(11)))
+                    members.append(distinct(pair << np.uint64(53) | hashes >> np.uint64(11)))
                     sizes.append(per_pair(members[-1], part.num_rows))
                 both = np.sort(np.concatenate(members))
                 common = per_pair(both[1:][both[1:] == both[:-1]], part.num_rows)
@@ -172,7 +172,7 @@ def _links_apart(many: DataFrame, groups: DataFrame, texts: DataFrame, percent:
         row, column = divmod(table["cell"][0].as_py(), table["columns"][0].as_py())
         items, inside = table["a"].to_numpy(), table["column"].to_numpy() == column
         hashes, bounds = line_shingles(*text_bytes(table["line"]))
-        sets = [np.unique(hashes[first:last]) for first, last in zip(bounds[:-1], bounds[1:])]
+        sets = [distinct(hashes[first:last]) for first, last in zip(bounds[:-1], bounds[1:])]
         sizes = np.array([len(s) for s in sets])
         # parities of the members' numbers by hash: two sets differ in at least as many members as parities
         sketch = np.stack([np.packbits(np.bincount(s & np.uint64(1023), minlength=1024) & 1).view(np.uint64) for s in sets])

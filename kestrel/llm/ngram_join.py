@@ -14,7 +14,7 @@ from kestrel.llm.components import components
 from kestrel.llm.matching import (BLOB_SCHEMA, SIZE_STEPS, close_sizes, entry_blobs, key_ranges, pairs_within, parity_sketches,
                                   possible_link, runs, value_blobs, without_hot_keys)
 from kestrel.llm.tables import read_table, staged
-from kestrel.llm.words import WHITE_SPACE, cut_words, mix, text_bytes, text_slices, window_hashes
+from kestrel.llm.words import WHITE_SPACE, cut_words, distinct, mix, text_bytes, text_slices, window_hashes
 
 #: Prefix n-grams in at least this many documents are frequent; so many more in large tables that no more than
 #: ``MOST_FREQUENT`` can be.
@@ -35,7 +35,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     found = []
     for first, last in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
         if last - first >= size:
-            found.append(np.unique(grams[first:last - size + 1]))
+            found.append(distinct(grams[first:last - size + 1]))
         else:
             found.append(window_hashes(words.hashes[first:last], last - first) + np.uint64(last - first)
                          if last > first else np.zeros(0, np.uint64))
@@ -164,20 +164,28 @@ def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, size: int, pe
 
 
 def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """Pairs sharing a key of many items that may be similar and are not yet in one component."""
-    blocks = many.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = (many.join(blocks, "key").join(items.select(F.col("item").alias("a"), "n_shingles", "sketch"), "a")
-               .join(groups.select(F.col("node").alias("a"), "component"), "a", "left")
+    """Pairs sharing a key of many items that may be similar and are not yet in one component.
+
+    Documents with a passage in common share many keys. Keys with the same most typical item are therefore taken as one, so
+    that their items meet once and not under every key.
+    """
+    shared = many.groupBy("a").agg(F.count("*").alias("shared"))
+    typical = many.join(shared, "a").groupBy("key").agg(F.max(F.struct("shared", "a"))["a"].alias("hub"))
+    met = (many.join(typical, "key").select("hub", "a").distinct()
+           .join(groups.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a")))
+    met = staged(met, "met")
+    blocks = (met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
+                                     F.max("component").alias("most")).where("least <> most").select("hub", "blocks"))
+    members = (met.join(blocks, "hub").join(items.select(F.col("item").alias("a"), "n_shingles", "sketch"), "a")
                .withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def compare(table: pa.Table) -> pa.Table:
         item, size = table["a"].to_numpy(), table["n_shingles"].to_numpy()
-        group = np.where(table["component"].is_null().to_numpy(), item, table["component"].fill_null(0).to_numpy())
         own, low, high = table["own"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
         lists = table["sketch"].combine_chunks()
         bits, bounds = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        values, row = np.unique(group, return_inverse=True)
+        row = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
         largest = np.argmax(np.bincount(row)) if low == high else -1  # its members need no comparison among them
         found = []
         for words in np.unique(np.diff(bounds)):
@@ -197,8 +205,8 @@ def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: in
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return (members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-            .select("key", "low", "high", "own", "a", "n_shingles", "sketch", "component")
-            .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"))
+            .select("hub", "low", "high", "own", "a", "n_shingles", "sketch", "component")
+            .groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 3,

@@ -141,6 +141,14 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         length *= 2
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting is many times faster than NumPy's ``unique`` on mostly different ones."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def repeat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of each range, one range after another."""
     total = int(lengths.sum())
