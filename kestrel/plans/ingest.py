@@ -64,6 +64,7 @@ def _merge_batch(clean_path: str, quarantine_path: str):
             existing = (spark.read.schema(CLEAN_DDL).parquet(clean_path)
                         .where(F.col("service_date").isin(dates)).select("tap_id"))
             valid = valid.join(existing, "tap_id", "left_anti")
+        valid = valid.hint("rebalance", "service_date")  # about one file for a day, several for a very large one
         valid.write.mode("append").partitionBy("service_date").parquet(clean_path)
         rejected = checked.where(F.col("rule").isNotNull()).select(*CLEAN_COLUMNS, "rule")
         rejected.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch_id={batch_id}"))

@@ -80,3 +80,11 @@ def test_pca_projection_matches_numpy(spark):
     got = np.array([r["pca_features"].toArray() for r in projected.orderBy("id").collect()])
     centred = x[150:] - x[:150].mean(axis=0)
     assert np.allclose(np.abs(got[:, 0]).sum(), np.abs(centred @ np.linalg.eigh(np.cov(x[:150], rowvar=False))[1][:, -1]).sum())
+
+
+def test_three_class_readmission_beats_chance(spark, data_root):
+    import os
+
+    from kestrel.plans.readmission import holdout_scores
+    accuracy, _ = holdout_scores(spark, os.path.join(data_root, "sf0.1"), "label_3")
+    assert accuracy > 0.40
