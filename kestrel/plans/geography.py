@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.geo import haversine_km, parse_lat_lon
+from kestrel.functions.geo import haversine_km, inside_box, parse_lat_lon
 from kestrel.operators.spatial import outer_vertex_centroid, parse_geometry, points_in_zones
 from kestrel.sources.tables import read_table
 
@@ -69,6 +69,24 @@ def driveway_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            F.count(F.lit(1)).cast("int").alias("zones_containing"))
 
 
+def zone_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boardings and routes per zone, and boardings per resident; zones without boardings are in it.
+
+    Taps are counted by coordinates and route first, so a busy stop is tested against the zones once.
+    """
+    taps = read_table(spark, tables_dir, "boardings").select("tap_id", "route", "latitude", "longitude")
+    stops = (taps.where(inside_box(F.col("latitude"), F.col("longitude"))).dropDuplicates(["tap_id"])
+             .groupBy("latitude", "longitude", "route").agg(F.count(F.lit(1)).alias("taps")))
+    known = zones(spark, tables_dir).where(F.col("parts").isNotNull())
+    first = (points_in_zones(stops, known, "longitude", "latitude").groupBy("latitude", "longitude", "route", "taps")
+             .agg(F.min("zone_id").alias("zone_id")))
+    totals = first.groupBy("zone_id").agg(F.sum("taps").alias("taps"), F.count_distinct("route").alias("routes"))
+    people = read_table(spark, tables_dir, "neighbourhoods").select("zone_id", "population")
+    found = known.select("zone_id", "name").join(people, "zone_id").join(totals, "zone_id", "left").fillna(0, ["taps", "routes"])
+    return found.select("zone_id", "name", "population", "taps", "routes",
+                        F.when(F.col("population") != 0, F.col("taps") / F.col("population")).alias("taps_per_resident"))
+
+
 def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertex-mean centre of each zone with geometry."""
     z = zones(spark, tables_dir).where(F.col("parts").isNotNull())
@@ -218,6 +236,16 @@ SELECT driveway_id, lat AS latitude, lon AS longitude, {_hub_km_sql('lat', 'lon'
 
 DRIVEWAY_ZONES_SQL = f"WITH {_POINTS_SQL}, {_ZONES_SQL} SELECT driveway_id, zone_id, zones_containing FROM assigned"
 
+ZONE_RIDERSHIP_SQL = f"""WITH taps AS (
+  SELECT DISTINCT ON (tap_id) tap_id, route, latitude, longitude FROM boardings
+  WHERE latitude > 44 AND latitude < 45 AND longitude > -77 AND longitude < -76
+), pts AS (SELECT tap_id AS driveway_id, latitude AS lat, longitude AS lon FROM taps), {_ZONES_SQL},
+totals AS (SELECT zone_id, count(*) AS taps, count(DISTINCT route) AS routes
+           FROM assigned JOIN taps ON tap_id = driveway_id GROUP BY zone_id)
+SELECT zone_id, name, n.population, coalesce(taps, 0) AS taps, coalesce(routes, 0) AS routes,
+       CASE WHEN n.population <> 0 THEN coalesce(taps, 0) / n.population END AS taps_per_resident
+FROM zp JOIN (SELECT zone_id, population FROM neighbourhoods) n USING (zone_id) LEFT JOIN totals USING (zone_id)"""
+
 ZONE_CENTROIDS_SQL = f"""WITH {_POINTS_SQL}, {_ZONES_SQL}
 SELECT zp.zone_id, zp.name, centroid_lon, centroid_lat FROM zp JOIN centres USING (zone_id)"""
 

@@ -17,7 +17,8 @@ from kestrel.operators.correlation import pairwise_correlation
 from kestrel.operators.profile import approx_quartiles, describe_numeric, duplicate_keys
 from kestrel.operators.sampling import assign_folds, sample_exact, split_by_period, split_random
 from kestrel.operators.windows import positions_within, trailing_mean
-from kestrel.session import materialize, work_dir
+from kestrel.session import materialize, shared_dir
+from kestrel.sources.snapshots import write_snapshot
 from kestrel.sources.tables import read_table
 
 ATTEMPTS = ["Shot", "Missed Shot", "Blocked Shot"]
@@ -136,20 +137,21 @@ GAME_TABLES = ("plays", "skater_games", "game_results")
 def extract_games(spark: SparkSession, tables_dir: str, output_dir: str, cutoff: int = 2016999999) -> DataFrame:
     """Save every row with game_id > cutoff of plays, skater_games and game_results as new tables.
 
-    The same cutoff applies to all three; the filter is pushed into each scan, and an earlier extract in
-    ``output_dir`` is overwritten. Returns the rows written per table, read back from the extracts.
+    The same cutoff applies to all three, and the filter is pushed into each scan. A new extract takes the place of an
+    earlier one in ``output_dir`` once it is complete (see ``sources.snapshots``). Returns the rows written per table,
+    read back from the extracts.
     """
     counts = []
     for table in GAME_TABLES:
         path = os.path.join(output_dir, f"{table}_after_{cutoff}")
-        read_table(spark, tables_dir, table).where(F.col("game_id") > cutoff).write.mode("overwrite").parquet(path)
-        counts.append((table, spark.read.parquet(path).count()))
+        extract = write_snapshot(read_table(spark, tables_dir, table).where(F.col("game_id") > cutoff), path)
+        counts.append((table, extract.count()))
     return spark.createDataFrame(counts, "table_name STRING, rows BIGINT")
 
 
 def game_extracts(spark: SparkSession, tables_dir: str, cutoff: int = 2016999999) -> DataFrame:
-    """Extract the games after the cutoff into a fresh work folder and report rows per table."""
-    return extract_games(spark, tables_dir, work_dir(spark, "game-extracts"), cutoff)
+    """Extract the games after the cutoff into the shared folder, in place of an earlier extract; rows per table."""
+    return extract_games(spark, tables_dir, shared_dir(spark, "game-extracts"), cutoff)
 
 
 # ---------------------------------------------------------------- skaters

@@ -63,19 +63,25 @@ def path_status(spark: SparkSession, path: str):
     return system.getFileStatus(hadoop_path) if system.exists(hadoop_path) else None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's intermediate output under the shared checkpoint folder.
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` under the shared checkpoint folder: the same one in every run.
 
     Without ``spark.checkpoint.dir`` a local session uses a new temporary folder; a cluster session
     refuses, since a machine-local folder is not visible to every executor.
     """
     import os
     import tempfile
-    import uuid
 
     base = checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder for job output")
         base = tempfile.mkdtemp(prefix="kestrel-work-")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(base, name)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's intermediate output, in the place of ``shared_dir``."""
+    import uuid
+
+    return shared_dir(spark, f"{name}-{uuid.uuid4().hex}")
