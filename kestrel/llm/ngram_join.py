@@ -113,7 +113,7 @@ def _meetings(described: DataFrame, percent: int) -> DataFrame:
                          "key": np.concatenate([np.zeros(len(pairs), np.int64), (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
                          "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
 
-    blobs, hot = without_hot_keys(staged(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), "keys"), MOST_ENTRIES)
+    blobs, hot = without_hot_keys(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), MOST_ENTRIES)
     met = key_ranges(blobs, meet, "a long, b long, key long, size int")
     if hot is not None:
         key = F.shiftleft(F.col("part").cast("long"), 32) + F.col("key")
@@ -121,16 +121,21 @@ def _meetings(described: DataFrame, percent: int) -> DataFrame:
     return staged(met, "meetings")
 
 
-def _stars(many: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each item with the most typical one of about its size under every key that it shares with many.
+def _by_size(rows: DataFrame, percent: int, width: float) -> DataFrame:
+    """Each row once in either of two layers of size classes (``class``; ``first`` in the first), half a class apart.
 
-    Size classes are as wide as linked sets can differ, and laid twice, half a class apart: so copies of nearly the same
-    size always have a class, and its most typical item, in common.
+    A class is ``width`` times as wide as linked sets can differ in size. So copies of nearly the same size, and from a
+    ``width`` of 2 on all linked sets, have a class in common.
     """
-    step = math.log(100 / percent) * SIZE_STEPS
+    step = width * (math.log(100 / percent) * SIZE_STEPS + 2)
+    rows = rows.withColumn("first", 2 * F.floor(F.col("size") / step))
+    return rows.withColumn("class", F.explode(F.array("first", 2 * F.floor(F.col("size") / step + 0.5) + 1)))
+
+
+def _stars(many: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each item with the most typical one of about its size under every key that it shares with many."""
     shared = many.groupBy("a").agg(F.count("*").alias("shared"))
-    classed = many.withColumn("class", F.explode(F.array(2 * F.floor(F.col("size") / step),
-                                                         2 * F.floor(F.col("size") / step + 0.5) + 1)))
+    classed = _by_size(many, percent, 1)
     hubs = classed.join(shared, "a").groupBy("key", "class").agg(F.max(F.struct("shared", "a"))["a"].alias("hub"))
     return classed.join(hubs, ["key", "class"]).where("a <> hub").select(
         F.least("a", "hub").alias("a"), F.greatest("a", "hub").alias("b")).distinct()
@@ -167,21 +172,22 @@ def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: in
     """Pairs sharing a key of many items that may be similar and are not yet in one component.
 
     Documents with a passage in common share many keys. Keys with the same most typical item are therefore taken as one, so
-    that their items meet once and not under every key.
+    that their items meet once and not under every key, and only items of about the same size meet.
     """
     shared = many.groupBy("a").agg(F.count("*").alias("shared"))
     typical = many.join(shared, "a").groupBy("key").agg(F.max(F.struct("shared", "a"))["a"].alias("hub"))
-    met = (many.join(typical, "key").select("hub", "a").distinct()
+    met = (_by_size(many.join(typical, "key").select("hub", "a", "size").distinct(), percent, 2)
            .join(groups.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("component", F.coalesce("component", "a")))
     met = staged(met, "met")
-    blocks = (met.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
-                                     F.max("component").alias("most")).where("least <> most").select("hub", "blocks"))
-    members = (met.join(blocks, "hub").join(items.select(F.col("item").alias("a"), "n_shingles", "sketch"), "a")
+    blocks = (met.groupBy("hub", "class").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("component").alias("least"),
+                                     F.max("component").alias("most")).where("least <> most").select("hub", "class", "blocks"))
+    members = (met.join(blocks, ["hub", "class"]).join(items.select(F.col("item").alias("a"), "n_shingles", "sketch"), "a")
                .withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
 
     def compare(table: pa.Table) -> pa.Table:
         item, size = table["a"].to_numpy(), table["n_shingles"].to_numpy()
+        first = table["first"].to_numpy() if table["class"][0].as_py() % 2 else item  # items of one first class have met there
         own, low, high = table["own"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
         lists = table["sketch"].combine_chunks()
         bits, bounds = lists.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
@@ -196,7 +202,7 @@ def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: in
             sketch = np.concatenate([bits[bounds[same][:, None] + np.arange(words)], wide[:, :words] ^ wide[:, words:]])
             for k in np.flatnonzero((row[near] != largest) & (own[near] == low)):
                 i, others = near[k], near if k < len(same) else same
-                at = np.flatnonzero((own[others] == high) & (row[others] != row[i])
+                at = np.flatnonzero((own[others] == high) & (row[others] != row[i]) & (first[others] != first[i])
                                     & (100 * np.minimum(size[others], size[i]) >= percent * np.maximum(size[others], size[i])))
                 differing = np.bitwise_count(sketch[at] ^ sketch[k]).sum(1, dtype=np.int64)
                 at = near[at[differing * (100 + percent) <= (size[near[at]] + size[i]) * (100 - percent)]]
@@ -205,8 +211,8 @@ def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: in
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return (members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-            .select("hub", "low", "high", "own", "a", "n_shingles", "sketch", "component")
-            .groupBy("hub", "low", "high").applyInArrow(compare, "a long, b long"))
+            .select("hub", "class", "first", "low", "high", "own", "a", "n_shingles", "sketch", "component")
+            .groupBy("hub", "class", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 3,
