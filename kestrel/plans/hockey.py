@@ -294,6 +294,17 @@ def pregame_features(spark: SparkSession, tables_dir: str, lengths: Sequence[int
     return min_max_scale(complete, [name for name, _ in prev_cols])
 
 
+def recent_form(rows: DataFrame, by: Sequence[str], lengths: Sequence[int]) -> DataFrame:
+    """``<measure>Prev<n>``: means of every measure and of WON over the previous n games of the same ``by``.
+
+    Games with too few earlier ones, or a null measure in the last of them, are left out.
+    """
+    means = {f"{m}Prev{n}": trailing_mean(m, n, by, ["gameId"]) for m in ["WON", *GAME_MEASURES] for n in lengths}
+    trailing = materialize(rows.select("gameId", "home_or_away", "season", "team", "WON",
+                                       *[mean.alias(name) for name, mean in means.items()]))
+    return trailing.na.drop(subset=list(means))
+
+
 def team_form_features(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = (1, 3)) -> DataFrame:
     """Recent form of every team before each game of its full seasons, carried over from one season to the next.
 
@@ -301,10 +312,13 @@ def team_form_features(spark: SparkSession, tables_dir: str, lengths: Sequence[i
     is null. Games with too few earlier ones, or a null measure in the last of them, are left out.
     """
     rows = game_rows(spark, tables_dir, "season_team_games", "season_results")
-    means = {f"{m}Prev{n}": trailing_mean(m, n, ["team"], ["gameId"]) for m in ["WON", *GAME_MEASURES] for n in lengths}
-    trailing = materialize(rows.select("gameId", "home_or_away", "season", "team", "WON",
-                                       *[mean.alias(name) for name, mean in means.items()]))
-    return min_max_scale(trailing.na.drop(subset=list(means)), list(means))
+    form = recent_form(rows, ["team"], lengths)
+    return min_max_scale(form, prev_columns(form))
+
+
+def season_form(spark: SparkSession, tables_dir: str, lengths: Sequence[int] = WINDOW_LENGTHS) -> DataFrame:
+    """``recent_form`` within each season, from the tables of full seasons."""
+    return recent_form(game_rows(spark, tables_dir, "season_team_games", "season_results"), ["season", "team"], lengths)
 
 
 def prev_columns(df: DataFrame) -> list[str]:
