@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ TAG_COST = 40.0
 ASIDE_COST = 0.25
 
 #: Elements whose content is never running text of a page.
-ASIDE_ELEMENTS = frozenset("""nav header footer aside form button select option dialog menu iframe object svg canvas
+ASIDE_ELEMENTS = frozenset("""nav header footer aside button select option dialog menu iframe object svg canvas
     noscript template title""".split())
 #: Words in a class, id or role that mark menus, notices, adverts, comments and the like, or a wrapper around one and the article.
 ASIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent
@@ -46,13 +47,36 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 
 def _mark(name: str, attributes: str) -> str:
-    """The first class, id or role of an element that has one of ``ASIDE_WORDS``, or an empty text."""
+    """The first class, id or role of an element that has one of ``ASIDE_WORDS``, or an empty text.
+
+    Forms are marked too: some hold a few fields, others a whole page.
+    """
+    if name == "form":
+        return name
     if name in ("html", "body") or name in ARTICLE or not attributes:
         return ""
     return next((own.lower() for names in _NAMES.findall(attributes) for own in "".join(names).split()
                  if not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", own).lower()))), "")
 
 
+@dataclass(frozen=True, eq=False, slots=True)
+class Mark:
+    """A marked element, known by its ``name`` from ``_mark``, and the marked element around it."""
+
+    name: str
+    around: Mark | None
+
+
+class Element(NamedTuple):
+    """An open element and what holds for the texts in it."""
+
+    name: str
+    block: str  #: the nearest element that is not ``INLINE``, maybe itself
+    in_article: bool
+    aside: bool
+    mark: Mark | None
+
+
 class Token(NamedTuple):
     """A tag or text of a page, and where it stands."""
 
@@ -60,45 +84,49 @@ class Token(NamedTuple):
     text: str  #: empty for a tag
     in_article: bool
     aside: bool  #: in one of ``ASIDE_ELEMENTS``
-    marks: tuple[str, ...]  #: of the elements around it, see ``_mark``
+    mark: Mark | None  #: the nearest marked element around it
 
 
 def tokens(page: str) -> Iterator[Token]:
     """Tags and texts of a page in order. Unclosed elements end with the one around them."""
-    opened: list[tuple[str, bool, bool, tuple[str, ...]]] = [("", False, False, ())]
+    opened = [Element("", "", False, False, None)]
+    names: Counter = Counter()
     for match in _TOKEN.finditer(page):
-        token = match[0]
+        token, around = match[0], opened[-1]
         name = (match[3] or "").lower()
         if not name:
             if token[0] != "<" or token == "<":
-                block = next((own for own, *_ in reversed(opened) if own not in INLINE), "")
-                yield Token(f"text {block}", token, *opened[-1][1:])
+                yield Token(f"text {around.block}", token, *around[2:])
             continue
         if match[2]:
-            at = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), 0)
-            _, in_article, aside, marks = opened[at] if at else opened[-1]
-            if at:
-                del opened[at:]
-            yield Token(f"/{name}", "", in_article and name not in ARTICLE, aside, marks)
+            while names[name]:
+                around = opened.pop()
+                names[around.name] -= 1
+                if around.name == name:
+                    break
+            yield Token(f"/{name}", "", around.in_article and name not in ARTICLE, around.aside, around.mark)
             continue
-        if name in ("p", "li") and opened[-1][0] == name:
+        if name in ("p", "li") and around.name == name:
             opened.pop()
-        _, in_article, aside, marks = opened[-1]
-        aside = aside or name in ASIDE_ELEMENTS and not (name == "header" and in_article)
-        mark = _mark(name, match[4])
-        marks = (*marks, mark) if mark else marks
-        yield Token(name, "", in_article, aside, marks)
+            names[name] -= 1
+            around = opened[-1]
+        aside = around.aside or name in ASIDE_ELEMENTS and not (name == "header" and around.in_article)
+        own = _mark(name, match[4])
+        mark = Mark(own, around.mark) if own else around.mark
+        yield Token(name, "", around.in_article, aside, mark)
         if name not in VOID and not match[4].endswith("/"):
-            opened.append((name, in_article or name in ARTICLE and not aside, aside, marks))
+            names[name] += 1
+            opened.append(Element(name, around.block if name in INLINE else name,
+                                  around.in_article or name in ARTICLE and not aside, aside, mark))
 
 
 def _depths(found: list[Token], weights: dict[str, float]) -> tuple[list[int], int | None]:
     """Marks around each token, without those learned to be around articles; and the fewest around an article element."""
-    known: dict[tuple[str, ...], int] = {(): 0}
-    for token in found:
-        if token.marks not in known:
-            known[token.marks] = sum(weights.get(f"class {mark}", 0.0) <= 0.5 for mark in token.marks)
-    depths = [known[token.marks] for token in found]
+    known: dict[Mark | None, int] = {None: 0}
+    for token in found:  # the tag of a marked element comes before all that is in it
+        if token.mark not in known:
+            known[token.mark] = known[token.mark.around] + (weights.get(f"class {token.mark.name}", 0.0) <= 0.5)
+    depths = [known[token.mark] for token in found]
     return depths, min((depth for token, depth in zip(found, depths) if token.feature in ARTICLE and not token.aside), default=None)
 
 
@@ -108,15 +136,20 @@ def token_counts(page: str) -> Counter:
     Features of what is set aside end with an exclamation mark. Marks are features too, which count the words in them.
     """
     counts: Counter = Counter()
+    marked: dict[Mark, list[int]] = {}  # words outside and inside of the article, in the order of the elements
     found = list(tokens(page))
     depths, wrappers = _depths(found, {})
-    for (feature, text, in_article, aside, marks), depth in zip(found, depths):
+    for (feature, text, in_article, aside, mark), depth in zip(found, depths):
         aside = aside or depth > (wrappers or 0)
         number = len(text.split()) if text else not feature.startswith("text")
         counts[feature + "!" * aside, in_article and not aside] += number
-        if text:
-            for mark in set(marks):
-                counts[f"class {mark}", in_article and not aside] += number
+        if mark:
+            marked.setdefault(mark, [0, 0])[in_article and not aside] += number if text else 0
+    for mark, words in reversed(marked.items()):
+        for inside, number in enumerate(words):
+            counts[f"class {mark.name}", bool(inside)] += number
+            if mark.around:
+                marked[mark.around][inside] += number
     return counts
 
 
@@ -196,7 +229,7 @@ def learn_weights(pages: DataFrame, id_column: str = "page_id", html_column: str
         for batch in batches:
             for page in batch.column("html").to_pylist():
                 found.update(token_counts(page))
-        rows = [(feature, inside, number) for (feature, inside), number in found.items() if len(feature) < 40]
+        rows = [(feature, inside, number) for (feature, inside), number in found.items()]
         yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.bool_(), pa.int64()))] if rows else
                               [pa.array([], t) for t in (pa.string(), pa.bool_(), pa.int64())], ["feature", "inside", "number"])
 

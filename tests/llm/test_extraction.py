@@ -3,8 +3,9 @@
 import html
 import os
 import re
+import time
 
-from kestrel.llm.extraction import extract_text, learn_weights, main_text, page_texts
+from kestrel.llm.extraction import extract_text, learn_weights, main_text, page_texts, token_counts
 
 PAGE = """<!DOCTYPE html><html><head><title>Head line</title><style>p > b {}</style><script>var a = "<p>no</p>";</script></head>
 <body class="menu-open"><header><h1>Site name</h1></header><nav class=top><a href="/">Home</a> <a href="/b">All news</a></nav>
@@ -33,6 +34,34 @@ def test_wrappers_named_after_a_sidebar():
     assert main_text(f'<div class="has-sidebar"><article>{story}</article>{comments}</div>', {}) == text
 
 
+def test_forms_around_a_whole_page():
+    story = "<h2>Head line</h2>" + "<p>A sentence of the story.</p>" * 20
+    text = "Head line" + " A sentence of the story." * 20
+    side = '<div class="sidebar"><p>Other stories that you may like.</p></div>'
+    for element in ("article", "div"):
+        page = f'<body><form id="aspnetForm"><nav>Home</nav>{side}<{element}>{story}</{element}>{side}</form></body>'
+        assert main_text(page, {}) == text
+    assert main_text(f"<article>{story}<form>Your mail <input> to get more of this</form></article>", {}) == text
+
+
+def test_unclosed_elements_take_linear_time():
+    def seconds(number):
+        page = "<p>Some words.</p>" + '<div class="ad"><b>buy </i>' * number
+        start = time.process_time()
+        token_counts(page)
+        main_text(page, {})
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 40 * max(seconds(4000), 0.01)
+
+
+def test_long_class_names_are_learned(spark):
+    name = "page-layout-with-a-very-long-name-and-a-sidebar-on-the-left"
+    page = f'<div class="{name}"><article>{"<p>A sentence of the story.</p>" * 20}</article></div>'
+    assert learn_weights(spark.createDataFrame([(1, page)], "page_id long, html string"))[f"class {name}"] > 0.5
+
+
 def test_wrappers_are_learned_from_marked_pages(spark):
     long, short = "<p>" + "A sentence of the story. " * 20 + "</p>", "<p>A short story of one line.</p>"
     pages = spark.createDataFrame([(i, f'<div class="has-sidebar"><article>{long}</article></div>') for i in range(5)],
