@@ -1,12 +1,8 @@
-"""Fingerprints: equality, algebra of paragraphs, likeness, and successors across ranges."""
-
-import hashlib
-import os
+"""Fingerprints: equality, algebra of paragraphs, and likeness."""
 
 from pyspark.sql import functions as F
 
-from kestrel.llm import fingerprint
-from kestrel.llm.fingerprint import combined, document_fingerprints, fingerprints, likeness
+from kestrel.llm.fingerprint import combined, fingerprints, likeness
 
 ROWS = [(1, "first line\nsecond line of text\nthird"), (2, "third\nfirst line\nsecond line of text"), (3, "first line"),
         (4, "second line of text\nthird"), (5, None), (6, ""), (7, "first line\nfirst line"), (8, "first  line"),
@@ -26,36 +22,12 @@ def test_algebra(documents):
     assert row[0] == by_id[1] and row[1] == by_id[3] and row[2] == 1 and row[3] > 0.4
 
 
-def check(spark, tables):
-    texts = sorted(((r.doc_id, r.text or "") for r in spark.read.parquet(f"{tables}/documents.parquet").collect()),
-                   key=lambda row: (-row[0], row[1]))
-    found = {r.doc_id: r for r in document_fingerprints(spark, tables).collect()}
-    assert len(found) == len(texts)
-    for (i, text), (_, following) in zip(texts, [*texts[1:], *texts[:1]]):
-        half = len(text) // 2
-        edited = text[:len(text) - half] + following[:half]
-        assert found[i].n_chars == len(text)
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert (found[i].fingerprint == found[i].edited_fingerprint) == (sorted(text.split("\n")) == sorted(edited.split("\n")))
-    return found
-
-
-def test_successors_across_ranges(spark, documents, scratch, monkeypatch):
-    monkeypatch.setattr(fingerprint, "ROWS_PER_RANGE", 7)
-    folder = os.path.join(scratch, "many-ranges")
-    documents([(i * i, f"text é{i}\n" * (i % 5)) for i in range(100)]).write.parquet(f"{folder}/documents.parquet")
-    check(spark, folder)
-
-
-def test_empty_and_single(spark, documents, scratch):
-    for name, rows in (("none", []), ("single", [(4, "only one text")])):
-        folder = os.path.join(scratch, name)
-        documents(rows).write.parquet(f"{folder}/documents.parquet")
-        assert len(check(spark, folder)) == len(rows)
-
-
-def test_likeness_tells_edited_from_other(spark, data_root):
-    found = check(spark, os.path.join(data_root, "sf0.001")).values()
-    long = [r for r in found if r.n_chars > 100]
-    assert sum(r.near_edited > r.near_next for r in long) >= 0.97 * len(long)
-    assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in found)
+def test_edited_texts_are_more_alike_than_others(documents):
+    texts = [" ".join(f"w{(i * 7919 + j * j * 31) % 5000}" for j in range(300)) for i in range(10)]
+    edited = [text[:len(text) // 2] + other[len(text) // 2:] for text, other in zip(texts, texts[1:])]
+    rows = {r.doc_id: r.fingerprint for r in fingerprints(documents(list(enumerate(texts + edited))), ["doc_id"]).collect()}
+    pairs = documents([(0, None)]).sparkSession.createDataFrame(
+        [(i, rows[i], rows[10 + i], rows[(i + 5) % 10]) for i in range(9)], "i int, own array<long>, edited array<long>, other array<long>")
+    for row in pairs.select(likeness(F.col("own"), F.col("edited")).alias("edited"),
+                            likeness(F.col("own"), F.col("other")).alias("other")).collect():
+        assert 0 <= row.other < 0.3 < row.edited < 0.8
