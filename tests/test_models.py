@@ -41,6 +41,11 @@ def test_grid_search_reports_every_candidate(spark):
     assert [p for p, _ in scores] == grid and all(0 <= s <= 1 for _, s in scores)
 
 
+def test_rounds_are_chosen_by_held_out_loss(spark):
+    rounds, losses = models.choose_rounds(_planted(spark), "fold", max_rounds=4)
+    assert len(losses) == 4 and losses[rounds - 1] == min(losses) < losses[0]
+
+
 def test_metrics_golden(spark):
     # TN 3, FP 1, FN 2, TP 4
     rows = [(0, 0)] * 3 + [(0, 1)] + [(1, 0)] * 2 + [(1, 1)] * 4
