@@ -117,14 +117,17 @@ def _level_sums(state: DataFrame, models: list[SoftmaxTrees], stored: int, level
                     continue
                 used = np.flatnonzero(fold != trees.left_out) if trees.left_out is not None else np.arange(len(fold))
                 own = ranges[used]
+                by_feature = np.ascontiguousarray(own.T)
                 odds = np.exp(np.clip(margins[used, m] + trees.margins(own, stored), -30, 30))
                 chance = odds / odds.sum(1, keepdims=True)
                 for k in range(classes):
-                    node = trees.nodes(own, k, len(trees.leaves), level) - (2 ** level - 1)
-                    cell = ((node[:, None] * own.shape[1] + np.arange(own.shape[1])) * width + own).ravel()
-                    size = 2 ** level * own.shape[1] * width
+                    start = width * (trees.nodes(own, k, len(trees.leaves), level) - (2 ** level - 1))
                     slope, curve = chance[:, k] - (label[used] == k), chance[:, k] * (1 - chance[:, k])
-                    both = np.stack([np.bincount(cell, np.repeat(part, own.shape[1]), size) for part in (slope, curve)])
+                    both = np.empty((2, 2 ** level, len(by_feature), width))
+                    for i, values in enumerate(by_feature):  # one feature at a time stays in the processor's cache
+                        cell = start + values
+                        for part, weight in zip(both, (slope, curve)):
+                            part[:, i] = np.bincount(cell, weight, 2 ** level * width).reshape(-1, width)
                     sums[m, k] = sums[m, k] + both if (m, k) in sums else both
         if sums:
             yield pa.record_batch({"m": pa.array([m for m, _ in sums], pa.int32()), "k": pa.array([k for _, k in sums], pa.int32()),
