@@ -29,6 +29,8 @@ TERMS, LEAST_EXAMPLES, LEAST_RATIO = 4096, 3, 12.0
 REPEATS = 3
 #: Examples in a block of the index, nearest ones that vote, and those given as evidence.
 BLOCK, NEAREST, EVIDENCE = 32, 15, 3
+#: Entries of texts that are compared with the index at once; one longer text is compared by itself.
+COMPARED_ENTRIES = 20_000
 #: Weight of the share of toxic examples without any indexed term, against votes that are similarities.
 PRIOR_WEIGHT = 0.5
 #: Score from which a document counts as toxic.
@@ -150,24 +152,36 @@ class ToxicityIndex:
                 without_self: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and places of the nearest examples of each text, the first by place among equals.
 
-        Blocks are visited from the highest bound down, until a text's next bound is below its last nearest example.
+        Texts are compared some at a time, so that the memory for it does not grow with their number.
         """
-        blocks = self.most.shape[1]
         scores, places = np.zeros((texts, NEAREST)), np.zeros((texts, NEAREST), np.int64)
         rows, first = np.unique(text, return_index=True)  # texts with any indexed term
-        if not len(rows):
-            return scores, places
-        last = np.append(first[1:], len(text))
+        first, start = np.append(first, len(text)), 0
+        while start < len(rows):
+            end = max(start + 1, int(np.searchsorted(first, first[start] + COMPARED_ENTRIES, "right")) - 1)
+            own, entries = rows[start:end], slice(first[start], first[end])
+            scores[own], places[own] = self._nearest_of(own, first[start:end + 1] - first[start], term[entries], weight[entries], without_self)
+            start = end
+        return scores, places
+
+    def _nearest_of(self, rows: np.ndarray, bounds_of: np.ndarray, term: np.ndarray, weight: np.ndarray,
+                    without_self: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest examples of the texts ``rows``, whose entries lie between the ``bounds_of`` each.
+
+        Blocks are visited from the highest bound down, until a text's next bound is below its last nearest example.
+        """
+        scores, places = np.zeros((len(rows), NEAREST)), np.zeros((len(rows), NEAREST), np.int64)
+        first, sizes = bounds_of[:-1], np.diff(bounds_of)
         bounds = np.add.reduceat(weight[:, None] * self.most[term], first, 0) * (1 + 1e-9)
         order = np.argsort(-bounds, 1, kind="stable")
-        for step in range(blocks):
-            block = order[np.arange(len(rows)), step]
+        for step in range(self.most.shape[1]):
+            block = order[:, step]
             bound = bounds[np.arange(len(rows)), block]
-            open_ = np.flatnonzero((bound > 0) & (bound >= scores[rows, -1]))
+            open_ = np.flatnonzero((bound > 0) & (bound >= scores[:, -1]))
             if not len(open_):
                 break
-            entries = repeat_ranges(first[open_], (last - first)[open_])
-            row = np.repeat(np.arange(len(open_)), (last - first)[open_])
+            entries = repeat_ranges(first[open_], sizes[open_])
+            row = np.repeat(np.arange(len(open_)), sizes[open_])
             begin = self.starts[term[entries], block[open_][row]]
             size = self.starts[term[entries], block[open_][row] + 1] - begin
             listed = repeat_ranges(begin, size)
@@ -178,10 +192,9 @@ class ToxicityIndex:
             at = block[open_][:, None] * BLOCK + np.arange(BLOCK)
             if without_self:
                 found[at == rows[open_][:, None]] = 0
-            own = rows[open_]
-            both, at = np.concatenate([scores[own], found], 1), np.concatenate([places[own], at], 1)
+            both, at = np.concatenate([scores[open_], found], 1), np.concatenate([places[open_], at], 1)
             best = np.lexsort((at, -both.round(12)))[:, :NEAREST]
-            scores[own], places[own] = np.take_along_axis(both, best, 1), np.take_along_axis(at, best, 1)
+            scores[open_], places[open_] = np.take_along_axis(both, best, 1), np.take_along_axis(at, best, 1)
         return scores, places
 
     def _votes(self, scores: np.ndarray, places: np.ndarray) -> np.ndarray:

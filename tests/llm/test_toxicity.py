@@ -1,6 +1,7 @@
 """Toxicity: nearest examples against a comparison with all, and accuracy on held-out documents."""
 
 import os
+import tracemalloc
 
 import numpy as np
 
@@ -38,6 +39,18 @@ def test_nearest_examples_are_exact():
         assert (own_places[found] == order[found]).all()
 
 
+def test_memory_of_comparing_many_texts_is_bounded():
+    index = made_up_index(np.random.default_rng(3), examples=3000)
+    text, term = np.divmod(np.arange(400_000), 20)
+    tracemalloc.start()
+    together = index.nearest(text, term, np.full(400_000, 20 ** -0.5), 20_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    alone = index.nearest(text[:20], term[:20], np.full(20, 20 ** -0.5), 1)
+    assert peak < 120e6
+    assert all((found == own).all() for found, own in zip(together, alone))
+
+
 def test_accuracy_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
