@@ -41,6 +41,23 @@ def test_grid_search_reports_every_candidate(spark):
     assert [p for p, _ in scores] == grid and all(0 <= s <= 1 for _, s in scores)
 
 
+def test_staged_search_fits_each_setting_once(spark, monkeypatch):
+    data = _planted(spark).cache()
+    fitted, score = [], models._grid_scores
+    monkeypatch.setattr(models, "_grid_scores", lambda df, estimator, grid, *rest: fitted.extend(grid) or score(df, estimator, grid, *rest))
+    stages = [{"maxDepth": [1, 2]}, {"minInstancesPerNode": [1, 50]}, {"subsamplingRate": [1.0, 0.5]}]
+    records = models.staged_search(data, models.boosted_trees(), stages, {"maxIter": 3})
+    assert [r["stage"] for r in records] == [1, 1, 2, 2, 3, 3] and len(fitted) == 4
+    fixed = {"maxIter": 3}
+    for stage in (1, 2, 3):
+        own = [r for r in records if r["stage"] == stage]
+        alone = models.grid_search(data, models.boosted_trees(), [fixed | r["params"] for r in own])
+        assert np.allclose([r["score"] for r in own], [s for _, s in alone])
+        best = max(own, key=lambda r: r["score"])
+        assert [r["best"] for r in own] == [r is best for r in own]
+        fixed |= best["params"]
+
+
 def test_rounds_are_chosen_by_held_out_loss(spark):
     rounds, losses = models.choose_rounds(_planted(spark), "fold", max_rounds=4)
     assert len(losses) == 4 and losses[rounds - 1] == min(losses) < losses[0]
