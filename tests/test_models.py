@@ -41,6 +41,15 @@ def test_grid_search_reports_every_candidate(spark):
     assert [p for p, _ in scores] == grid and all(0 <= s <= 1 for _, s in scores)
 
 
+def test_searches_fit_on_no_more_partitions_than_cores(spark, monkeypatch):
+    cores, found = spark.sparkContext.defaultParallelism, []
+    data = _planted(spark).repartition(5 * cores)
+    monkeypatch.setattr(models, "_grid_scores", lambda df, estimator, grid, *rest: found.append(df.rdd.getNumPartitions()) or [(p, 0.5) for p in grid])
+    models.grid_search(data, models.boosted_trees(), [{"maxDepth": 1}])
+    models.staged_search(data, models.boosted_trees(), [{"maxDepth": [1, 2]}], {})
+    assert len(found) == 2 and max(found) <= cores
+
+
 def test_staged_search_fits_each_setting_once(spark, monkeypatch):
     data = _planted(spark).cache()
     fitted, score = [], models._grid_scores
