@@ -24,6 +24,8 @@ PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
 BLOCK = 4096
 ENTRIES_PER_PART = 1_000_000
+#: Rows with whole texts that a task holds at once.
+TEXT_ROWS = 500
 #: Index entries that one task takes; keys that make more are met by rows.
 MOST_ENTRIES = 4_000_000
 
@@ -60,7 +62,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 "sketch": parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
 
     return staged(docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, item long, "
-                                            "first binary, sketch array<long>"), "shingles")
+                                            "first binary, sketch array<long>"), "shingles", TEXT_ROWS)
 
 
 def _prefixes(described: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def _verified(pairs: DataFrame, items: DataFrame, docs: DataFrame, size: int, pe
                     kept.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return staged(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links")
+    return staged(both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long"), "links", TEXT_ROWS)
 
 
 def _remaining(many: DataFrame, groups: DataFrame, items: DataFrame, percent: int) -> DataFrame:

@@ -5,10 +5,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from kestrel.llm import ngram_join
 from kestrel.llm.matching import parity_sketches, possible_link
 from kestrel.llm.ngram_join import link_documents, linked_documents
+from kestrel.llm.tables import BATCH_ROWS, staged
 
 
 def brute_force(texts, size=3):
@@ -36,6 +38,17 @@ def brute_force(texts, size=3):
     return {key: (len(sets[key]), find(key)) for key in keys}
 
 
+def test_tasks_get_few_whole_texts_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows])})
+
+    before = spark.conf.get(BATCH_ROWS)
+    found = staged(spark.range(3000).coalesce(1).mapInArrow(sizes, "rows long"), "sizes", ngram_join.TEXT_ROWS).collect()
+    assert sum(r["rows"] for r in found) == 3000 and max(r["rows"] for r in found) <= ngram_join.TEXT_ROWS
+    assert spark.conf.get(BATCH_ROWS) == before
+
+
 def near_copies(draw, count, words=120, edits=12):
     base = [f"w{draw.randint(0, 5000)}" for _ in range(words)]
     for _ in range(count):
