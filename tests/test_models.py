@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from kestrel.operators import models
@@ -26,6 +29,26 @@ def test_out_of_fold_predicts_each_row_once_and_beats_chance(spark):
     assert np.mean([r["label"] == r["prediction"] for r in preds]) > 0.8
 
 
+class _Meeting(LogisticRegression):
+    """A model whose fit ends only if another one is fitted at the same time."""
+
+    barrier = threading.Barrier(2, timeout=60)
+
+    def _fit(self, dataset):
+        self.barrier.wait()
+        return super()._fit(dataset)
+
+
+def test_folds_are_fitted_at_the_same_time(spark):
+    data = _planted(spark).where("fold < 4")
+    found = models.fold_models(data, lambda train: _Meeting(maxIter=5))
+    assert [k for k, _, _ in found] == [0, 1, 2, 3]
+    for k, model, accuracy in found:
+        alone = LogisticRegression(maxIter=5).fit(data.where(F.col("fold") != k))
+        assert np.allclose(model.coefficients.toArray(), alone.coefficients.toArray())
+        assert accuracy == models.accuracy(alone.transform(data.where(F.col("fold") == k)))
+
+
 def test_signal_ranks_first(spark):
     from kestrel.plans.win import select_by_coefficient, tree_importance
     data = _planted(spark)
