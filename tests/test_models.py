@@ -64,6 +64,13 @@ def test_grid_search_reports_every_candidate(spark):
     assert [p for p, _ in scores] == grid and all(0 <= s <= 1 for _, s in scores)
 
 
+def test_search_fits_the_folds_of_one_setting_at_the_same_time(spark):
+    data = _planted(spark).where("fold < 4")
+    (params, score), = models.grid_search(data, _Meeting(), [{"maxIter": 5}])
+    folds = [accuracy for _, _, accuracy in models.fold_models(data, lambda train: LogisticRegression(maxIter=5))]
+    assert params == {"maxIter": 5} and np.isclose(score, np.mean(folds))
+
+
 def test_searches_fit_on_no_more_partitions_than_cores(spark, monkeypatch):
     cores, found = spark.sparkContext.defaultParallelism, []
     data = _planted(spark).repartition(5 * cores)
@@ -75,6 +82,7 @@ def test_searches_fit_on_no_more_partitions_than_cores(spark, monkeypatch):
 
 def test_staged_search_fits_each_setting_once(spark, monkeypatch):
     data = _planted(spark).cache()
+    data.count()  # rows are dealt to tasks by where they are kept, which subsamples depend on
     fitted, score = [], models._grid_scores
     monkeypatch.setattr(models, "_grid_scores", lambda df, estimator, grid, *rest: fitted.extend(grid) or score(df, estimator, grid, *rest))
     stages = [{"maxDepth": [1, 2]}, {"minInstancesPerNode": [1, 50]}, {"subsamplingRate": [1.0, 0.5]}]
