@@ -71,6 +71,17 @@ def test_search_fits_the_folds_of_one_setting_at_the_same_time(spark):
     assert params == {"maxIter": 5} and np.isclose(score, np.mean(folds))
 
 
+def test_depths_are_compared_by_models_fitted_at_the_same_time(spark):
+    from kestrel.plans.readmission import _oof_probability_aucs
+    data = _planted(spark).where("fold < 3").cache()
+    data.count()
+    found = _oof_probability_aucs(data, [_Meeting(maxIter=1), _Meeting(maxIter=5)])
+    for auc, rounds in zip(found, (1, 5), strict=True):
+        parts = [LogisticRegression(maxIter=rounds).fit(data.where(F.col("fold") != k)).transform(data.where(F.col("fold") == k))
+                 for k in range(3)]
+        assert np.isclose(auc, models.probability_auc(parts[0].unionByName(parts[1]).unionByName(parts[2])))
+
+
 def test_searches_fit_on_no_more_partitions_than_cores(spark, monkeypatch):
     cores, found = spark.sparkContext.defaultParallelism, []
     data = _planted(spark).repartition(5 * cores)
