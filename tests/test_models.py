@@ -140,6 +140,24 @@ def test_knn_matches_brute_force(spark):
         assert got[i] == min(votes, key=lambda c: (-votes[c], c))
 
 
+def test_knn_searches_cells_that_can_hold_a_nearer_row(spark):
+    rng = np.random.default_rng(6)
+    points = np.concatenate([rng.integers(0, 30, size=(200, 3)).astype(float), np.full((100, 3), 7.0), rng.normal(15, 9, size=(100, 3))])
+    tree = models._cells(points, 20)
+    sizes = np.unique(models._cell_of(tree, points), return_counts=True)[1]
+    assert len(sizes) >= 16 and sorted(sizes)[-2] <= 20  # only equal rows stay together in a larger cell
+    labels = rng.integers(0, 3, size=400)
+    df = spark.createDataFrame([(i, p.tolist(), int(c)) for i, (p, c) in enumerate(zip(points, labels))],
+                               "id long, vector array<double>, label int")
+    for block_rows in (3, 2000):
+        got = {r["id"]: r["predicted"] for r in models.knn_classify(df.where("id % 4 <> 0"), df.where("id % 4 = 0"), block_rows=block_rows).collect()}
+        assert len(got) == 100
+        for i, predicted in got.items():
+            near = sorted((float(np.sqrt(((points[j] - points[i]) ** 2).sum())), j) for j in range(400) if j % 4)[:5]
+            votes = np.bincount([labels[j] for _, j in near], minlength=3)
+            assert predicted == votes.argmax()
+
+
 def test_pca_projection_matches_numpy(spark):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(200, 4)) @ np.diag([3.0, 1.0, 0.5, 0.1])
