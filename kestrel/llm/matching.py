@@ -24,12 +24,6 @@ def _blobs(keys: np.ndarray, sorted_rows: np.ndarray, parts: int) -> pa.RecordBa
                            names=["part", "entries"])
 
 
-def value_blobs(values: np.ndarray, parts: int) -> pa.RecordBatch:
-    """64-bit values by ranges, to be counted."""
-    values = np.sort(values)
-    return _blobs(values, values, parts)
-
-
 def entry_blobs(keys: np.ndarray, items: np.ndarray, sizes: np.ndarray, parts: int) -> pa.RecordBatch:
     """Index entries by ranges of their key; equal ones are sent once."""
     order = np.lexsort((items, keys))

@@ -1,4 +1,4 @@
-"""Exact Jaccard self-join of documents on word n-grams, with token combinations for frequent n-grams."""
+"""Exact Jaccard self-join of documents on word n-grams, indexed by pairs of n-grams that are neighbours in hash order."""
 
 from __future__ import annotations
 
@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import components
 from kestrel.llm.matching import (BLOB_SCHEMA, SIZE_STEPS, close_sizes, entry_blobs, key_ranges, pairs_within, parity_sketches,
-                                  possible_link, runs, value_blobs, without_hot_keys)
+                                  possible_link, runs, without_hot_keys)
 from kestrel.llm.tables import read_table, staged
 from kestrel.llm.words import WHITE_SPACE, cut_words, distinct, mix, text_bytes, text_slices, window_hashes
 
-#: Prefix n-grams in at least this many documents are frequent; so many more in large tables that no more than
-#: ``MOST_FREQUENT`` can be.
-FREQUENT, MOST_FREQUENT = 100, 1_000_000
 #: Documents sharing a key are paired with each other up to this number; beyond, with the most typical ones first.
 PAIRED = 3
 #: Documents that one task compares by sketches; more that share a key are compared block by block.
@@ -44,64 +41,51 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     return found
 
 
-def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: the size and hash of its set, the set's first members in hash order, and a parity sketch.
+def index_keys(members: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, given by its sorted hashes: two different sets with a similarity of ``percent`` have one in common.
 
-    Two linked sets differ in at most a ``slack`` of members, which part the common ones into runs; among the first
-    2 * slack + 2 of either set, in hash order, there must be two neighbours that both sets have, next to each other.
+    Such sets differ in at most ``slack`` members, which part the common ones, in hash order, into ``slack`` + 1 runs. So
+    among the first ``run`` * (``slack`` + 1) members of either set, ``run`` common ones follow each other in both. Of the pairs of
+    neighbours in every ``run`` members, the one with the least hash is a key: both sets choose the same one in a common run.
+    Unlike sets that have single members in common by chance seldom have a key in common.
     """
+    slack = len(members) * (100 - percent) // percent
+    if not slack:
+        return np.zeros(0, np.uint64)
+    run = max(1, math.ceil(percent / (100 - percent)) // 2)
+    width = min(2, run)
+    hashes = window_hashes(members[:run * (slack + 1)], width)
+    chosen = np.lib.stride_tricks.sliding_window_view(hashes, run - width + 1).min(1)
+    return chosen[np.concatenate([[True], chosen[1:] != chosen[:-1]])]
+
+
+def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: the size and hash of its set, the keys to index it by, and a parity sketch."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, "text"):
             sets = shingle_sets(data, offsets, size)
             marks = [int(mix(np.bitwise_xor.reduce(mix(s)) + np.uint64(len(s)) * np.uint64(0x9E3779B1)).view(np.int64))
                      if len(s) else 0 for s in sets]
-            slacks = [len(s) * (100 - percent) // percent for s in sets]
             yield pa.record_batch({
                 "id": batch.column("id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "item": marks,
-                "first": pa.array([s[:2 * e + 2].tobytes() if e else b"" for s, e in zip(sets, slacks)], pa.binary()),
+                "keys": pa.array([index_keys(s, percent).tobytes() for s in sets], pa.binary()),
                 "sketch": parity_sketches(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]))})
 
     return staged(docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, item long, "
-                                            "first binary, sketch array<long>"), "shingles", TEXT_ROWS)
-
-
-def _prefixes(described: DataFrame) -> DataFrame:
-    return described.where(F.length("first") > 0).select("item", "n_shingles", "first")
-
-
-def _frequent(described: DataFrame, total: int, parts: int) -> np.ndarray:
-    """Prefix members that many documents have; their number is bounded (see ``MOST_FREQUENT``)."""
-    least = max(FREQUENT, total // MOST_FREQUENT)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield value_blobs(np.frombuffer(b"".join(batch.column("first").to_pylist()), np.uint64), parts)
-
-    def count(table: pa.Table) -> pa.Table:
-        values, counts = np.unique(np.frombuffer(b"".join(table["entries"].to_pylist()), np.uint64), return_counts=True)
-        return pa.table({"value": values[counts >= least].view(np.int64)})
-
-    rows = key_ranges(_prefixes(described).mapInArrow(send, BLOB_SCHEMA), count, "value long").collect()
-    return np.sort(np.array([row.value for row in rows], np.int64).view(np.uint64))
+                                            "keys binary, sketch array<long>"), "shingles", TEXT_ROWS)
 
 
 def _meetings(described: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of items that share a key; for keys of many items, each ``a`` with its ``key`` and ``size``."""
-    total = described.agg(F.sum(F.length("first"))).first()[0] or 0
-    parts = total // 8 // ENTRIES_PER_PART + 1
-    frequent = described.sparkSession.sparkContext.broadcast(_frequent(described, total // 8, parts))
+    parts = (described.agg(F.sum(F.length("keys"))).first()[0] or 0) // 8 // ENTRIES_PER_PART + 1
+    keyed = described.where(F.length("keys") > 0).select("item", "n_shingles", "keys")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blobs = batch.column("first").to_pylist()
-            members = np.frombuffer(b"".join(blobs), np.uint64)
-            counts = np.array([len(blob) // 8 for blob in blobs])
-            owner = np.repeat(np.arange(len(blobs)), counts)
-            common = np.isin(members, frequent.value)
-            pair = np.flatnonzero(common[:-1] & common[1:] & (owner[:-1] == owner[1:]))
-            keys = np.concatenate([mix(members[~common]), mix(members[pair] * np.uint64(3) + mix(members[pair + 1]))])
-            owner = np.concatenate([owner[~common], owner[pair]])
-            yield entry_blobs(keys, batch.column("item").to_numpy()[owner], batch.column("n_shingles").to_numpy()[owner], parts)
+            blobs = batch.column("keys").to_pylist()
+            owner = np.repeat(np.arange(len(blobs)), [len(blob) // 8 for blob in blobs])
+            yield entry_blobs(np.frombuffer(b"".join(blobs), np.uint64), batch.column("item").to_numpy()[owner],
+                              batch.column("n_shingles").to_numpy()[owner], parts)
 
     def meet(table: pa.Table) -> pa.Table:
         entries, starts, lengths = runs(table)
@@ -115,7 +99,7 @@ def _meetings(described: DataFrame, percent: int) -> DataFrame:
                          "key": np.concatenate([np.zeros(len(pairs), np.int64), (table["part"][0].as_py() << 32) + many["key"].astype(np.int64)]),
                          "size": np.concatenate([np.zeros(len(pairs), np.int32), many["size"].astype(np.int32)])})
 
-    blobs, hot = without_hot_keys(_prefixes(described).mapInArrow(index, BLOB_SCHEMA), MOST_ENTRIES)
+    blobs, hot = without_hot_keys(keyed.mapInArrow(index, BLOB_SCHEMA), MOST_ENTRIES)
     met = key_ranges(blobs, meet, "a long, b long, key long, size int")
     if hot is not None:
         key = F.shiftleft(F.col("part").cast("long"), 32) + F.col("key")
@@ -221,10 +205,9 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                    percent: int = 90) -> DataFrame:
     """Group documents whose sets of ``size``-word sequences have a Jaccard similarity of ``percent`` / 100 or more.
 
-    The join is exact. Documents with equal sets are one item from the start. Each item is indexed under the first
-    members of its set in hash order: under rare ones singly, under frequent ones in combinations of two
-    neighbours, so that boilerplate does not bring unlike documents together. Items that share a key are compared
-    on whole texts; where many do, first with the most typical of about their size, and then those that are still apart and
+    The join is exact. Documents with equal sets are one item from the start. Each item is indexed under pairs of
+    members that are neighbours in hash order, so that neither boilerplate nor n-grams shared by chance bring many unlike
+    documents together. Items that share a key are compared on whole texts; where many do, first with the most typical of about their size, and then those that are still apart and
     whose sketches allow a link. So a group of any number of near copies costs about one comparison each.
 
     Returns the id column, ``n_shingles`` (size of the set) and ``component_id``, the smallest id reachable by links.

@@ -59,7 +59,6 @@ def near_copies(draw, count, words=120, edits=12):
 
 
 def test_against_all_pairs(documents, monkeypatch):
-    monkeypatch.setattr(ngram_join, "FREQUENT", 8)
     monkeypatch.setattr(ngram_join, "PAIRED", 5)
     monkeypatch.setattr(ngram_join, "BLOCK", 30)
     monkeypatch.setattr(ngram_join, "ENTRIES_PER_PART", 900)
@@ -75,6 +74,28 @@ def test_against_all_pairs(documents, monkeypatch):
     assert found == brute_force(texts)
 
 
+def test_similar_sets_have_a_key_in_common():
+    draw = np.random.default_rng(5)
+    for percent in (55, 70, 80, 90, 95):
+        for size in [*range(1, 60), 100, 400]:
+            for _ in range(20):
+                # as unlike as a link allows, with the different members on either side
+                common = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+                other = draw.integers(0, 1 << 63, size * (100 - percent) // percent, dtype=np.uint64)
+                cut = draw.integers(0, len(other) + 1)
+                left, right = np.union1d(common, other[:cut]), np.union1d(common, other[cut:])
+                keys = [ngram_join.index_keys(members, percent) for members in (left, right)]
+                assert not len(other) or len(np.intersect1d(*keys)), (percent, size)
+
+
+def test_ngrams_shared_by_chance_bring_few_documents_together(documents):
+    draw = random.Random(4)
+    texts = [" ".join(f"w{draw.randint(0, 39)}" for _ in range(300)) for _ in range(400)]
+    rows = documents(list(enumerate(texts))).withColumnRenamed("doc_id", "id")
+    met = ngram_join._meetings(ngram_join._describe(rows, 3, 90), 90)
+    assert met.count() < len(texts)
+
+
 def test_empty_table_and_null_ids(documents):
     assert link_documents(documents([])).count() == 0
     rows = link_documents(documents([(None, "a b c d"), (5, "a b c d"), (2, "a b c d"), (2, "other")])).collect()
