@@ -6,9 +6,10 @@ import os
 
 import pytest
 from helpers import assert_matches_sql
+from pyspark.sql import functions as F
 
 from kestrel.operators.sampling import assign_folds, balance_classes, split_random
-from kestrel.plans import encounters
+from kestrel.plans import encounters, readmission
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -43,3 +44,19 @@ def test_folds_are_stratified(spark):
     folds = assign_folds(df, "label", 5, ["id"]).groupBy("label", "fold").count().collect()
     assert sorted((r["label"], r["fold"], r["count"]) for r in folds) == sorted(
         [(True, f, 20) for f in range(5)] + [(False, f, 40) for f in range(5)])
+
+
+def test_training_rows_are_balanced_without_repeats(spark, tmp_path):
+    number = F.col("id") % 4
+    texts = ["race", "gender", "age", "weight", "payer_code", "medical_specialty", "diag_1", "diag_2", "diag_3", "max_glu_serum",
+             "a1c_result", "change", "diabetes_med", *encounters.DRUGS]
+    counts = ["admission_type_id", "discharge_disposition_id", "admission_source_id", *encounters.COUNT_FEATURES]
+    rows = spark.range(600).select(
+        F.col("id").alias("encounter_id"), F.col("id").alias("patient_nbr"), *[F.concat(F.lit("v"), number).alias(c) for c in texts],
+        *[number.cast("int").alias(c) for c in counts], F.element_at(F.array(F.lit("NO"), F.lit(">30"), F.lit("<30")),
+                                                                    (F.col("id") % 3 + 1).cast("int")).alias("readmitted"))
+    rows.unionAll(rows).write.parquet(str(tmp_path / "encounters.parquet"))
+    _, _, data = readmission._training(spark, str(tmp_path), "label_2")
+    assert data.count() == 400 and data.select("encounter_id").distinct().count() == 400
+    shares = {(r["label"], r["fold"]): r["count"] for r in data.groupBy("label", "fold").count().collect()}
+    assert shares == {(label, fold): 67 if fold < 2 else 66 for label in (0.0, 1.0) for fold in range(3)}
